@@ -1,0 +1,46 @@
+"""Order marts against their reference SQL, on the regular and the dirty tables."""
+
+from __future__ import annotations
+
+import pytest
+from conftest import assert_same_rows
+
+from shoplake.operators import orders as o
+from shoplake.sources.files import read_table_files
+from shoplake.sources.schemas import MARKETPLACE_TABLES
+
+
+def _t(spark, data_dir):
+    return read_table_files(spark, data_dir, MARKETPLACE_TABLES)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_silver_orders(spark, request, which):
+    d = request.getfixturevalue(which)
+    t = _t(spark, d)
+    assert_same_rows(o.silver_orders(t["shop_orders"]), d, o.SILVER_ORDERS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_gold_customer_orders(spark, request, which):
+    d = request.getfixturevalue(which)
+    t = _t(spark, d)
+    df = o.gold_customer_orders(t["shop_orders"], t["order_payments"], t["order_reviews"], t["shop_customers"])
+    assert_same_rows(df, d, o.GOLD_CUSTOMER_ORDERS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_small_marts(spark, request, which):
+    d = request.getfixturevalue(which)
+    t = _t(spark, d)
+    gold = o.gold_orders(t["shop_orders"], t["order_payments"], t["order_reviews"])
+    co = o.gold_customer_orders(t["shop_orders"], t["order_payments"], t["order_reviews"], t["shop_customers"])
+    assert_same_rows(gold, d, o.GOLD_ORDERS_SQL)
+    assert_same_rows(o.orders_per_customer(co), d, o.GOLD_MULTIPLE_ORDERS_SQL)
+    assert_same_rows(o.orders_by_month(gold), d, o.GOLD_ORDERS_BY_MONTH_SQL)
+    assert_same_rows(o.revenue_by_seller_city(t["order_lines"], t["shop_sellers"]), d, o.GOLD_SELLER_CITY_REVENUE_SQL)
+    assert_same_rows(o.payment_summary(t["order_payments"]), d, o.PAYMENT_SUMMARY_SQL)
+    assert_same_rows(o.silver_reviews(t["order_reviews"]), d, o.SILVER_REVIEWS_SQL)
+    assert_same_rows(o.sellers_per_city(t["shop_sellers"]), d, o.SELLERS_PER_CITY_SQL)
+    assert_same_rows(o.item_categories(t["order_lines"], t["shop_products"]), d, o.ITEM_CATEGORIES_SQL)
+    assert_same_rows(o.join_row_audit(t["shop_orders"], gold), d, o.REVIEW_JOIN_FANOUT_AUDIT_SQL)
