@@ -83,7 +83,7 @@ def weekend_flag(day: Column) -> Column:
 def parse_us_date(text: Column) -> Column:
     """Parse ``M/D/YYYY`` text to a date; malformed or impossible dates give NULL."""
     ok = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-    return F.when(ok, F.try_to_date(text, F.lit("M/d/yyyy")))
+    return F.when(ok, F.try_to_date(text, "M/d/yyyy"))
 
 
 def clock_seconds(text: Column) -> Column:

@@ -118,11 +118,22 @@ def _attach_payments_and_reviews(orders: DataFrame, payments: DataFrame, reviews
     return orders.join(summary, "order_id", "left").join(rev, "order_id", "left")
 
 
+def wide_orders(silver: DataFrame, payments: DataFrame, clean_reviews: DataFrame) -> DataFrame:
+    """Already-enriched orders with the payment summary and silver reviews attached."""
+    rev = clean_reviews.select("order_id", *REVIEW_COLUMNS)
+    wide = silver.join(payment_summary(payments), "order_id", "left").join(rev, "order_id", "left")
+    return wide.select(*silver.columns, "total_payment_sequential", "total_payment_value", "payment_types", *REVIEW_COLUMNS)
+
+
+def add_customers(wide: DataFrame, customers: DataFrame) -> DataFrame:
+    """The buyer's id, zip, city and state appended to every wide order row (left join)."""
+    cust = customers.select("customer_id", *CUSTOMER_COLUMNS)
+    return wide.join(cust, "customer_id", "left").select(*wide.columns, *CUSTOMER_COLUMNS)
+
+
 def gold_orders(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Silver orders with the payment summary and one row per review (orders without reviews once)."""
-    silver = silver_orders(orders)
-    wide = _attach_payments_and_reviews(silver, payments, reviews)
-    return wide.select(*silver.columns, "total_payment_sequential", "total_payment_value", "payment_types", *REVIEW_COLUMNS)
+    return wide_orders(silver_orders(orders), payments, silver_reviews(reviews))
 
 
 GOLD_ORDERS_SQL = duck.GOLD_ORDERS
@@ -246,3 +257,10 @@ REVIEW_JOIN_FANOUT_AUDIT_SQL = duck.with_views(
        (SELECT count(*) FROM g) - (SELECT count(*) FROM shop_orders) AS extra_rows""",
     g=duck.GOLD_ORDERS,
 )
+
+
+STREAM_ORDERS_BY_MONTH_SQL = f"""
+SELECT CAST(year({duck.utc_date('order_purchase_timestamp')}) AS INTEGER) AS order_purchase_year,
+       CAST(month({duck.utc_date('order_purchase_timestamp')}) AS INTEGER) AS order_purchase_month, count(*) AS orders
+FROM shop_orders GROUP BY ALL
+"""

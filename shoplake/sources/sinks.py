@@ -147,4 +147,6 @@ class Warehouse:
         return self.spark.table(f"{layer}.{name}")
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{layer}.{name}")
+        """True when ``layer.name`` exists and was written under this warehouse's root."""
+        location = table_location(self.spark, f"{layer}.{name}")
+        return location is not None and self.root.split(":")[-1].lstrip("/") in location
