@@ -16,6 +16,7 @@ from shoplake.functions.calendar import (
 )
 from shoplake.functions.measures import money_sum
 from shoplake.functions.text import normalized_names
+from shoplake.sources.literals import literal_frame
 from shoplake.operators import duck
 
 
@@ -32,7 +33,7 @@ def column_name_report(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     rows = [(i + 1, raw, new) for i, (raw, new) in enumerate(zip(df.columns, normalized_names(df.columns)))]
-    return spark.createDataFrame(rows, "position int, raw_name string, clean_name string")
+    return literal_frame(spark, rows, "position int, raw_name string, clean_name string")
 
 
 def silver_sales(invoices: DataFrame) -> DataFrame:
