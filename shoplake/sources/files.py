@@ -11,6 +11,10 @@ from shoplake.sources.schemas import SCHEMAS
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# The CSV parser hands this marker back for an unquoted empty field, which is
+# then read as NULL; a quoted empty field ("") stays an empty string.
+UNQUOTED_EMPTY = "\u0000"
+
 
 def csv_scan(
     spark: SparkSession,
@@ -34,6 +38,8 @@ def csv_scan(
         .option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", UNQUOTED_EMPTY)
+        .option("emptyValue", "")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("timeZone", time_zone)
         .option("mode", "FAILFAST")
