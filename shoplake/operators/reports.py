@@ -20,6 +20,7 @@ from shoplake.functions.calendar import elapsed_time, utc_date
 from shoplake.functions.measures import MONEY, money, money_sum
 from shoplake.operators import duck
 from shoplake.operators.orders import silver_orders
+from shoplake.operators.ranking import rank_desc_with_running_total
 
 WHITESPACE_EDGES = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
 
@@ -403,45 +404,26 @@ FROM b x JOIN b y ON x.order_id = y.order_id AND x.c < y.c GROUP BY 1, 2
 """
 
 
-def seller_revenue_rank(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+def seller_revenue_rank(lines: DataFrame, sellers: DataFrame, buckets: int = 256) -> DataFrame:
     """Sellers ranked by exact item revenue within their state, with share and cumulative share.
 
-    Rank and cumulative share depend only on the revenue value, so the state
-    windows run over distinct (state, revenue) values, and state totals are a
-    separate aggregate joined back.
+    Revenue is summed per seller first. The ranking within a state uses
+    value buckets (:mod:`shoplake.operators.ranking`), so a state holding most
+    sellers is still ranked by many tasks. Sellers missing from the seller table
+    form one NULL state.
     """
     rev = distinct_lines(lines).groupBy("seller_id").agg(F.sum(money(F.col("price"))).alias("rev"))
     st = sellers.select("seller_id", "seller_state")
     per_seller = rev.join(st, "seller_id", "left")
-    levels = per_seller.groupBy("seller_state", "rev").agg(
-        F.count(F.lit(1)).alias("k"), F.sum("rev").alias("level_total")
-    )
-    w = Window.partitionBy("seller_state").orderBy(F.desc("rev")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = levels.select(
+    ranked = rank_desc_with_running_total(per_seller, "seller_state", "rev", buckets)
+    total = F.col("group_total").cast("double")
+    return ranked.select(
+        "seller_id",
         "seller_state",
-        "rev",
-        (F.sum("k").over(w) - F.col("k") + 1).cast("int").alias("state_rank"),
-        F.sum("level_total").over(w).alias("at_or_above"),
-    )
-    totals = per_seller.groupBy("seller_state").agg(F.sum("rev").alias("state_total"))
-    # Sellers missing from the seller table form one NULL state, so the joins are NULL-safe.
-    lv = levels.withColumnRenamed("seller_state", "lv_state").withColumnRenamed("rev", "lv_rev")
-    tt = totals.withColumnRenamed("seller_state", "tt_state")
-    return (
-        per_seller.join(
-            lv, F.col("seller_state").eqNullSafe(F.col("lv_state")) & (F.col("rev") == F.col("lv_rev")), "left"
-        )
-        .join(tt, F.col("seller_state").eqNullSafe(F.col("tt_state")), "left")
-        .select(
-            "seller_id",
-            "seller_state",
-            F.col("rev").cast("double").alias("revenue"),
-            "state_rank",
-            F.try_divide(F.col("rev").cast("double"), F.col("state_total").cast("double")).alias("state_share"),
-            F.try_divide(F.col("at_or_above").cast("double"), F.col("state_total").cast("double")).alias(
-                "cumulative_share"
-            ),
-        )
+        F.col("rev").cast("double").alias("revenue"),
+        F.col("rank_desc").alias("state_rank"),
+        F.try_divide(F.col("rev").cast("double"), total).alias("state_share"),
+        F.try_divide(F.col("running_total").cast("double"), total).alias("cumulative_share"),
     )
 
 

@@ -116,3 +116,24 @@ def test_kmeans_segments_cover_every_buyer(spark, sf_dir):
     assert seg.select("customer_unique_id").distinct().count() == seg.count()
     means = [r.mv for r in seg.groupBy("segment").agg(F.avg("value").alias("mv")).orderBy("segment").collect()]
     assert means == sorted(means) and len(means) == 4
+
+
+def test_bucketed_rank_matches_plain_window(spark):
+    from pyspark.sql import Window
+
+    from shoplake.operators.ranking import rank_desc_with_running_total
+
+    rnd = random.Random(5)
+    # Made-up groups: one holds most rows, values repeat, one group is NULL.
+    rows = [(rnd.choice(["hot"] * 8 + ["a", "b", None]), i, float(rnd.randint(0, 300))) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, id long, v double")
+    got = {r.id: (r.rank_desc, r.running_total, r.group_total) for r in rank_desc_with_running_total(df, "g", "v", 16).collect()}
+    w = Window.partitionBy("g").orderBy(F.desc("v"))
+    want_df = df.select(
+        "id",
+        F.rank().over(w).alias("r"),
+        F.sum("v").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("c"),
+        F.sum("v").over(Window.partitionBy("g")).alias("t"),
+    )
+    want = {r.id: (r.r, r.c, r.t) for r in want_df.collect()}
+    assert got == want
