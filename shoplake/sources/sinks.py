@@ -19,7 +19,9 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYER_COMMENTS = {
     "staging": "Raw files converted to Parquet, one dataset per entity",
@@ -46,15 +48,21 @@ def reads_from(df: DataFrame, path: str) -> bool:
 
 
 def write_overwrite(
-    df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] | None = None,
+    check_source: bool = True,
 ) -> None:
     """Replace the data and schema at ``path``.
 
     Refuses, before anything is deleted, when ``df`` reads from ``path`` itself.
+    The check lists the input files on the driver; callers writing to a
+    location that cannot be an input (a fresh versioned directory) skip it.
     """
     if fmt not in ("parquet", "orc", "json", "csv"):
         raise ValueError(f"unsupported format {fmt!r}")
-    if reads_from(df, path):
+    if check_source and reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path!r}: the data being written is read from it")
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
@@ -81,7 +89,13 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def publish_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
+def _same_columns(a: StructType, b: StructType) -> bool:
+    return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
+
+
+def publish_table(
+    spark: SparkSession, name: str, location: str, fmt: str = "parquet", schema: StructType | None = None
+) -> None:
     """Register the data at ``location`` under ``name``, replacing any earlier table of that name.
 
     The data is not copied. When the schema is unchanged the catalog entry is
@@ -94,8 +108,8 @@ def publish_table(spark: SparkSession, name: str, location: str, fmt: str = "par
         existing = spark.catalog.getTable(name)
         if (existing.tableType or "").upper() == "MANAGED":
             raise ValueError(f"{name} is a managed table; refusing to replace it")
-        new_schema = spark.read.format(fmt).load(location).schema
-        if spark.table(name).schema == new_schema:
+        new_schema = schema if schema is not None else spark.read.format(fmt).load(location).schema
+        if _same_columns(spark.table(name).schema, new_schema):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{loc}'")
             spark.sql(f"REFRESH TABLE {name}")
             return
@@ -125,10 +139,23 @@ class Warehouse:
         self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str] | None = None
     ) -> DataFrame:
         """Write ``df`` as the new version of ``layer.name`` and return the stored table."""
+        return self.write_counted(layer, name, df, partition_by)[0]
+
+    def write_counted(
+        self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str] | None = None
+    ) -> tuple[DataFrame, int]:
+        """As :meth:`write`, also returning the number of rows stored.
+
+        The count is observed while the rows are written, so the table is not
+        scanned a second time.
+        """
         path = self.new_location(layer, name)
-        write_overwrite(df, path, self.fmt, partition_by)
-        publish_table(self.spark, f"{layer}.{name}", path, self.fmt)
-        return self.table(layer, name)
+        seen = Observation(f"rows_{layer}_{name}")
+        # The version directory is new, so it cannot be among the inputs being read.
+        observed = df.observe(seen, F.count(F.lit(1)).alias("n"))
+        write_overwrite(observed, path, self.fmt, partition_by, check_source=False)
+        publish_table(self.spark, f"{layer}.{name}", path, self.fmt, df.schema)
+        return self.table(layer, name), int(seen.get["n"])
 
     def append(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Append rows to ``layer.name``, creating it on first use."""
