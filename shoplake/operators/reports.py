@@ -680,3 +680,107 @@ def approx_delivery_days_quantiles(
         )
     )
     return q.select("customer_state", "delivered_orders", F.col("q")[0].alias("p50_days"), F.col("q")[1].alias("p90_days"))
+
+
+# --- further analyses -------------------------------------------------------------------------
+
+
+def delivery_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per buyer state: distinct orders, delivered orders, mean delivery days and delay, overdue share.
+
+    Means and the overdue share are over delivered orders (those with a delivery date).
+    """
+    so = silver_orders(distinct_orders(orders)).select(
+        "customer_id", "total_elapsed_days", "delay_days", "overdue",
+        F.col("order_delivered_customer_date").isNotNull().alias("delivered"),
+    )
+    c = customers.select("customer_id", "customer_state")
+    per_state = so.join(c, "customer_id").groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("delivered")).alias("delivered_orders"),
+        F.avg(F.when(F.col("delivered"), F.col("total_elapsed_days"))).alias("avg_delivery_days"),
+        F.avg(F.when(F.col("delivered"), F.col("delay_days"))).alias("avg_delay_days"),
+        F.count_if(F.col("delivered") & F.col("overdue")).alias("overdue_orders"),
+    )
+    return per_state.select(
+        "customer_state",
+        "orders",
+        "delivered_orders",
+        "avg_delivery_days",
+        "avg_delay_days",
+        F.when(F.col("delivered_orders") > 0, F.col("overdue_orders") / F.col("delivered_orders")).alias("overdue_share"),
+    )
+
+
+DELIVERY_TIME_BY_STATE_SQL = duck.with_views(
+    """SELECT c.customer_state, count(*) AS orders,
+       count(*) FILTER (WHERE so.order_delivered_customer_date IS NOT NULL) AS delivered_orders,
+       avg(so.total_elapsed_days) FILTER (WHERE so.order_delivered_customer_date IS NOT NULL) AS avg_delivery_days,
+       avg(so.delay_days) FILTER (WHERE so.order_delivered_customer_date IS NOT NULL) AS avg_delay_days,
+       CASE WHEN count(*) FILTER (WHERE so.order_delivered_customer_date IS NOT NULL) > 0
+            THEN count(*) FILTER (WHERE so.order_delivered_customer_date IS NOT NULL AND so.overdue)
+                 / count(*) FILTER (WHERE so.order_delivered_customer_date IS NOT NULL) END AS overdue_share
+FROM so JOIN shop_customers c ON so.customer_id = c.customer_id GROUP BY c.customer_state""",
+    so=f"SELECT DISTINCT ON (order_id) * FROM ({duck.SILVER_ORDERS})",
+)
+
+
+def review_answer_time_by_score(reviews: DataFrame, within_hours: float = 48.0) -> DataFrame:
+    """Per review score: reviews, mean hours from review creation to answer, share answered within a bound."""
+    hours = elapsed_time(F.col("review_answer_timestamp"), F.col("review_creation_date"), "hours")
+    r = reviews.dropDuplicates().select("review_score", hours.alias("h"))
+    return r.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("h").alias("avg_answer_hours"),
+        (F.count_if(F.col("h") <= F.lit(within_hours)) / F.count(F.lit(1))).alias("answered_within_48h_share"),
+    )
+
+
+REVIEW_ANSWER_TIME_BY_SCORE_SQL = f"""
+WITH r AS (SELECT review_score,
+                  {duck.elapsed('review_answer_timestamp', 'review_creation_date', 3600)} AS h
+           FROM (SELECT DISTINCT * FROM order_reviews))
+SELECT review_score, count(*) AS reviews, avg(h) AS avg_answer_hours,
+       count(*) FILTER (WHERE h <= 48) / count(*) AS answered_within_48h_share
+FROM r GROUP BY review_score
+"""
+
+
+def seller_monthly_growth(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: lines, exact item revenue, the previous calendar month's revenue and the growth.
+
+    The previous month is joined by month number, so a month without sales
+    gives a NULL previous revenue rather than the last month that had sales.
+    """
+    day = utc_date(F.col("order_purchase_timestamp"))
+    o = distinct_orders(orders).select("order_id", F.year(day).alias("year"), F.month(day).alias("month"))
+    monthly = (
+        distinct_lines(lines)
+        .join(o, "order_id")
+        .groupBy("seller_id", "year", "month")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(money(F.col("price"))).alias("rev"))
+        .withColumn("idx", F.col("year") * 12 + F.col("month") - 1)
+    )
+    prev = monthly.select("seller_id", (F.col("idx") + 1).alias("idx"), F.col("rev").alias("prev"))
+    joined = monthly.join(prev, ["seller_id", "idx"], "left")
+    return joined.select(
+        "seller_id",
+        "year",
+        "month",
+        "lines",
+        F.col("rev").cast("double").alias("revenue"),
+        F.col("prev").cast("double").alias("previous_revenue"),
+        F.when(F.col("prev") != 0, ((F.col("rev") - F.col("prev")) / F.col("prev")).cast("double")).alias("growth"),
+    )
+
+
+SELLER_MONTHLY_GROWTH_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, order_purchase_timestamp FROM shop_orders),
+m AS (SELECT l.seller_id, CAST(year({duck.utc_date('o.order_purchase_timestamp')}) AS INTEGER) AS year,
+             CAST(month({duck.utc_date('o.order_purchase_timestamp')}) AS INTEGER) AS month,
+             count(*) AS lines, sum(CAST(l.price AS DECIMAL(18,6))) AS rev
+      FROM (SELECT DISTINCT * FROM order_lines) l JOIN o ON l.order_id = o.order_id GROUP BY 1, 2, 3)
+SELECT a.seller_id, a.year, a.month, a.lines, CAST(a.rev AS DOUBLE) AS revenue, CAST(b.rev AS DOUBLE) AS previous_revenue,
+       CASE WHEN b.rev <> 0 THEN CAST((a.rev - b.rev) / b.rev AS DOUBLE) END AS growth
+FROM m a LEFT JOIN m b ON a.seller_id = b.seller_id AND a.year * 12 + a.month - 1 = b.year * 12 + b.month
+"""

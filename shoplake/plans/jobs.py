@@ -485,3 +485,18 @@ def stream_late_delivery_windows(spark, data_dir):
     windows = streams.late_delivery_windows(_stream(spark, data_dir, "shop_orders"))
     streams.append_files(windows, f"{root}/windows", f"{root}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/windows")
+
+
+# --- further analyses ---------------------------------------------------------------------------
+
+
+def delivery_time_by_state(spark, data_dir):
+    return reports.delivery_time_by_state(*tables(spark, data_dir, "shop_orders", "shop_customers"))
+
+
+def review_answer_time_by_score(spark, data_dir):
+    return reports.review_answer_time_by_score(table(spark, data_dir, "order_reviews"))
+
+
+def seller_monthly_growth(spark, data_dir):
+    return reports.seller_monthly_growth(*tables(spark, data_dir, "order_lines", "shop_orders"))
