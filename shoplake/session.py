@@ -17,6 +17,38 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, shuffle_bytes_hint: int | None = None) -> dict[str, str]:
+    """Settings for a large cluster, sized from its core count.
+
+    * Shuffle partitions start high (a few waves of tasks, or one per 256 MB of
+      expected shuffle data) and adaptive execution merges them down to about
+      256 MB each at run time, so no partition outgrows executor memory.
+    * Input splits of 256 MB keep the task count of a 100 TB scan near 400,000.
+    * A partition counts as skewed above 512 MB and five times the median; such
+      partitions of a sort-merge join are split across tasks.
+    * Broadcast joins stay limited to sides Spark measured below 64 MB.
+    """
+    partitions = max(total_cores * 3, 200)
+    if shuffle_bytes_hint:
+        partitions = max(partitions, shuffle_bytes_hint // (256 * 1024 * 1024))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.parquet.aggregatePushdown": "true",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "32",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "shoplake",

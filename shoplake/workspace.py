@@ -15,14 +15,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when the session names none."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        value = _context_checkpoint_dir(spark)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
     return value.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder set on the SparkContext, when the session exposes one."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return None
+    return sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job under the shared folder."""
     return f"{shared_dir(spark)}/shoplake/{label}-{uuid.uuid4().hex[:12]}"
