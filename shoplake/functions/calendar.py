@@ -56,6 +56,16 @@ def utc_hour(ts: Column) -> Column:
     return (F.pmod(F.unix_seconds(ts), F.lit(86400)) / 3600).cast("int")
 
 
+def time_parts(ts: Column) -> dict[str, Column]:
+    """Hour, minute and second of a timestamp read in UTC, as named columns."""
+    seconds = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    return {
+        "hour": floor_div(seconds, 3600).cast("int"),
+        "minute": floor_div(F.pmod(seconds, F.lit(3600)), 60).cast("int"),
+        "second": F.pmod(seconds, F.lit(60)).cast("int"),
+    }
+
+
 def month_year_label(day: Column) -> Column:
     """``MM-yyyy`` label of a date, such as ``01-2019``."""
     return F.date_format(day, "MM-yyyy")

@@ -182,3 +182,12 @@ def test_elapsed_time_cuts_fractions(spark):
     assert df.select(cal.elapsed_time(F.col("a"), F.col("b"), "minutes").alias("x")).first().x == 0.02
     with pytest.raises(ValueError):
         cal.elapsed_time(F.col("a"), F.col("b"), "weeks")
+
+
+def test_time_parts_and_required_columns(spark):
+    from shoplake.operators.cleaning import require_not_null
+
+    df = spark.createDataFrame([(dt.datetime(2019, 1, 5, 13, 8, 59), 1), (None, None)], "t timestamp, v int")
+    parts = df.select(*[c.alias(n) for n, c in cal.time_parts(F.col("t")).items()]).collect()
+    assert tuple(parts[0]) == (13, 8, 59) and tuple(parts[1]) == (None, None, None)
+    assert require_not_null(df, ["t", "v"]).count() == 1
