@@ -47,6 +47,18 @@ def reads_from(df: DataFrame, path: str) -> bool:
     return False
 
 
+# Locations this process has written. An overwrite only ever replaces one of
+# these; data found anywhere else is never deleted.
+_WRITTEN_HERE: set[str] = set()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def write_overwrite(
     df: DataFrame,
     path: str,
@@ -56,22 +68,28 @@ def write_overwrite(
 ) -> None:
     """Replace the data and schema at ``path``.
 
-    Refuses, before anything is deleted, when ``df`` reads from ``path`` itself.
-    The check lists the input files on the driver; callers writing to a
+    Refuses, before anything is deleted, when ``df`` reads from ``path`` itself,
+    and when ``path`` holds data this process did not write: such data is kept,
+    and a new version belongs in a new location (see :class:`Warehouse`). The
+    source check lists the input files on the driver; callers writing to a
     location that cannot be an input (a fresh versioned directory) skip it.
     """
     if fmt not in ("parquet", "orc", "json", "csv"):
         raise ValueError(f"unsupported format {fmt!r}")
+    key = _normalize(path)
+    if key not in _WRITTEN_HERE and _exists(df.sparkSession, path):
+        raise ValueError(f"refusing to overwrite {path!r}: it holds data this job did not write")
     if check_source and reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path!r}: the data being written is read from it")
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    _WRITTEN_HERE.add(key)
     writer.save(path)
 
 
 def write_append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Add the rows of ``df`` to ``path`` without deduplication."""
+    """Add the rows of ``df`` to ``path`` without deduplication; nothing is removed."""
     if fmt not in ("parquet", "orc", "json", "csv"):
         raise ValueError(f"unsupported format {fmt!r}")
     df.write.format(fmt).mode("append").save(path)

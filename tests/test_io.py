@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplake.sources.files import csv_scan, csv_scan_multiline
 from shoplake.sources.schemas import SCHEMAS
@@ -73,6 +72,14 @@ def test_overwrite_replaces_schema_and_refuses_own_source(spark, tmp_path):
     assert spark.read.parquet(path).count() == 2
 
 
+def test_overwrite_never_replaces_data_it_did_not_write(spark, tmp_path):
+    path = str(tmp_path / "foreign")
+    spark.range(3).write.parquet(path)
+    with pytest.raises(ValueError):
+        write_overwrite(spark.range(1), path)
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_append_twice_keeps_every_copy(spark, tmp_path):
     path = str(tmp_path / "a")
     df = spark.createDataFrame([(1,), (1,), (2,)], "x int")
@@ -117,4 +124,3 @@ def test_normalize_columns_renames_in_one_projection(spark):
     assert normalize_columns(df).columns == ["invoice_id", "tax_5"]
     report = [tuple(r) for r in column_name_report(df).collect()]
     assert report == [(1, "Invoice ID", "invoice_id"), (2, "Tax 5%", "tax_5")]
-    assert F is not None
