@@ -211,12 +211,17 @@ def revenue_by_seller_city(lines: DataFrame, sellers: DataFrame) -> DataFrame:
         .groupBy("seller_city")
         .agg(
             F.sum("n").alias("total_orders_by_seller_city"),
-            F.sum("items").cast("double").alias("total_items_sell_profit"),
-            F.sum("freight").cast("double").alias("total_freight_profit"),
+            F.sum("items").alias("items"),
+            F.sum("freight").alias("freight"),
         )
     )
-    return per_city.withColumn(
-        "total_profit", F.col("total_items_sell_profit") + F.col("total_freight_profit")
+    # The total is added in decimal and converted once, so it is the exact sum too.
+    return per_city.select(
+        "seller_city",
+        "total_orders_by_seller_city",
+        F.col("items").cast("double").alias("total_items_sell_profit"),
+        F.col("freight").cast("double").alias("total_freight_profit"),
+        (F.col("items") + F.col("freight")).cast("double").alias("total_profit"),
     )
 
 

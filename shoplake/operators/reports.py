@@ -770,7 +770,10 @@ def seller_monthly_growth(lines: DataFrame, orders: DataFrame) -> DataFrame:
         "lines",
         F.col("rev").cast("double").alias("revenue"),
         F.col("prev").cast("double").alias("previous_revenue"),
-        F.when(F.col("prev") != 0, ((F.col("rev") - F.col("prev")) / F.col("prev")).cast("double")).alias("growth"),
+        F.when(
+            F.col("prev") != 0,
+            (F.col("rev").cast("double") - F.col("prev").cast("double")) / F.col("prev").cast("double"),
+        ).alias("growth"),
     )
 
 
@@ -781,6 +784,6 @@ m AS (SELECT l.seller_id, CAST(year({duck.utc_date('o.order_purchase_timestamp')
              count(*) AS lines, sum(CAST(l.price AS DECIMAL(18,6))) AS rev
       FROM (SELECT DISTINCT * FROM order_lines) l JOIN o ON l.order_id = o.order_id GROUP BY 1, 2, 3)
 SELECT a.seller_id, a.year, a.month, a.lines, CAST(a.rev AS DOUBLE) AS revenue, CAST(b.rev AS DOUBLE) AS previous_revenue,
-       CASE WHEN b.rev <> 0 THEN CAST((a.rev - b.rev) / b.rev AS DOUBLE) END AS growth
+       CASE WHEN b.rev <> 0 THEN (CAST(a.rev AS DOUBLE) - CAST(b.rev AS DOUBLE)) / CAST(b.rev AS DOUBLE) END AS growth
 FROM m a LEFT JOIN m b ON a.seller_id = b.seller_id AND a.year * 12 + a.month - 1 = b.year * 12 + b.month
 """
