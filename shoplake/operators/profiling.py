@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.duck import SILVER_ORDERS as _SILVER_ORDERS
 from shoplake.operators.orders import silver_orders
 
 
@@ -77,6 +78,9 @@ def preview_orders(orders: DataFrame, n: int = 10) -> DataFrame:
     return preview(silver_orders(orders), n, ["order_id"])
 
 
+PREVIEW_ORDERS_SQL = f"SELECT * FROM ({_SILVER_ORDERS}) ORDER BY order_id LIMIT 10"
+
+
 def _count_sql(names) -> str:
     return " UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in names)
 

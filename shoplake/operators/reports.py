@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.calendar import elapsed_time, utc_date
 from shoplake.functions.measures import MONEY, money, money_sum
+from shoplake.functions.text import clean_text
 from shoplake.operators import duck
-from shoplake.operators.orders import silver_orders
+from shoplake.operators.orders import GOLD_SELLER_CITY_REVENUE_SQL, silver_orders
 from shoplake.operators.ranking import rank_desc_with_running_total
 
 WHITESPACE_EDGES = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
@@ -77,6 +78,29 @@ def top_seller_cities(city_revenue: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+TOP_SELLER_CITIES_SQL = duck.with_views(
+    """SELECT CAST(row_number() OVER (ORDER BY total_profit DESC NULLS LAST, seller_city) AS INTEGER) AS rank,
+       seller_city, total_items_sell_profit, total_freight_profit, total_profit
+FROM c ORDER BY rank LIMIT 5""",
+    c=GOLD_SELLER_CITY_REVENUE_SQL,
+)
+
+
+def clean_review_text(reviews: DataFrame) -> DataFrame:
+    """Review messages with Latin accents folded and line feeds, punctuation and symbols removed."""
+    return reviews.select("review_id", "order_id", clean_text(F.col("review_comment_message")).alias("clean_message"))
+
+
+CLEAN_REVIEW_TEXT_SQL = r"""
+SELECT review_id, order_id,
+       regexp_replace(replace(strip_accents(
+         replace(replace(replace(replace(replace(replace(review_comment_message,
+           'ß', 'ss'), 'æ', 'ae'), 'Æ', 'AE'), 'œ', 'oe'), 'Œ', 'OE'), 'ẞ', 'SS')), chr(10), ''),
+         '[^\pL\pN_\pZ\t\n\x0B\f\r\x1C-\x1F\x{85}]', '', 'g') AS clean_message
+FROM order_reviews
+"""
+
+
 def delay_by_weekday(orders: DataFrame) -> DataFrame:
     """Per purchase weekday: order rows, mean delay in days (on-time rows count 0) and overdue share."""
     return (

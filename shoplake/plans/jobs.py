@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.text import clean_text
 from shoplake.operators import geo, models, profiling, quality, reports, rfv, sales, versions
 from shoplake.operators import orders as om
 from shoplake.plans import pipelines
@@ -175,8 +174,7 @@ def preview_orders(spark, data_dir):
 
 
 def clean_review_text(spark, data_dir):
-    r = table(spark, data_dir, "order_reviews")
-    return r.select("review_id", "order_id", clean_text(F.col("review_comment_message")).alias("clean_message"))
+    return reports.clean_review_text(table(spark, data_dir, "order_reviews"))
 
 
 def _profiled(spark, data_dir):
