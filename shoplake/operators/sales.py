@@ -36,6 +36,14 @@ def column_name_report(df: DataFrame) -> DataFrame:
     return literal_frame(spark, rows, "position int, raw_name string, clean_name string")
 
 
+NORMALIZE_COLUMN_NAMES_SQL = r"""
+SELECT CAST(column_index AS INTEGER) AS position, column_name AS raw_name,
+       replace(trim(lower(regexp_replace(replace(strip_accents(column_name), chr(10), ''), '[^\pL\pN_\s]', '', 'g'))), ' ', '_')
+         AS clean_name
+FROM duckdb_columns() WHERE table_name = 'store_invoices'
+"""
+
+
 def silver_sales(invoices: DataFrame) -> DataFrame:
     """Invoices with a parsed date, a UTC sale timestamp, calendar and weekday columns and tax per unit.
 

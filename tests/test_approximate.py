@@ -137,3 +137,14 @@ def test_bucketed_rank_matches_plain_window(spark):
     )
     want = {r.id: (r.r, r.c, r.t) for r in want_df.collect()}
     assert got == want
+
+
+def test_kmeans_assigns_points_to_nearest_centre(spark, sf_dir):
+    seg = jobs.rfv_kmeans_segments(spark, sf_dir).collect()
+    x = np.array([[r.recency, r.frequency, r.value] for r in seg], dtype=float)
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    labels = np.array([r.segment for r in seg])
+    centres = np.array([z[labels == k].mean(axis=0) for k in range(4)])
+    nearest = np.argmin(((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+    # Lloyd's algorithm stops at a fixed point where (almost) every buyer sits in its nearest cluster.
+    assert (nearest == labels).mean() >= 0.99
