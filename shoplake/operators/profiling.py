@@ -55,10 +55,13 @@ def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: rows, distinct rows (all columns, NULL equal to NULL) and their difference."""
     parts = []
     for name, df in tables.items():
-        total = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        # One pass: group identical rows, then count groups and their members.
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
         parts.append(
-            total.crossJoin(distinct).select(
+            copies.agg(
+                F.coalesce(F.sum("__copies"), F.lit(0)).cast("long").alias("rows"),
+                F.count(F.lit(1)).alias("distinct_rows"),
+            ).select(
                 F.lit(name).alias("table_name"),
                 "rows",
                 "distinct_rows",
