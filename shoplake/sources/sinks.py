@@ -154,27 +154,68 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}/{version}"
 
     def write(
-        self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str] | None = None
+        self,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] | None = None,
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
     ) -> DataFrame:
         """Write ``df`` as the new version of ``layer.name`` and return the stored table."""
-        return self.write_counted(layer, name, df, partition_by)[0]
+        return self.write_counted(layer, name, df, partition_by, bucket_by, buckets)[0]
 
     def write_counted(
-        self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str] | None = None
+        self,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] | None = None,
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
     ) -> tuple[DataFrame, int]:
         """As :meth:`write`, also returning the number of rows stored.
 
         The count is observed while the rows are written, so the table is not
-        scanned a second time.
+        scanned a second time. With ``bucket_by`` the table is hash-bucketed on
+        those columns into ``buckets`` files, so later joins and aggregations on
+        the same key with the same bucket count need no shuffle.
         """
         path = self.new_location(layer, name)
-        seen = Observation(f"rows_{layer}_{name}")
-        # The version directory is new, so it cannot be among the inputs being read.
+        seen = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
         observed = df.observe(seen, F.count(F.lit(1)).alias("n"))
-        write_overwrite(observed, path, self.fmt, partition_by, check_source=False)
-        publish_table(self.spark, f"{layer}.{name}", path, self.fmt, df.schema)
+        full = f"{layer}.{name}"
+        if bucket_by:
+            self._write_bucketed(full, observed, path, list(bucket_by), buckets or 200)
+        else:
+            # The version directory is new, so it cannot be among the inputs being read.
+            write_overwrite(observed, path, self.fmt, partition_by, check_source=False)
+            publish_table(self.spark, full, path, self.fmt, df.schema)
         return self.table(layer, name), int(seen.get["n"])
 
+    def _write_bucketed(self, full: str, df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
+        """Write a bucketed version under a temporary name, then swap it in for ``full``.
+
+        Rows are first hash-partitioned on the keys into ``buckets`` partitions,
+        so each task writes exactly one bucket file.
+        """
+        layer = full.split(".", 1)[0]
+        temporary = f"{layer}.{full.split('.', 1)[1]}__v{uuid.uuid4().hex[:12]}"
+        (
+            df.repartition(buckets, *keys)
+            .write.format(self.fmt)
+            .bucketBy(buckets, *keys)
+            .sortBy(*keys)
+            .option("path", path)
+            .saveAsTable(temporary)
+        )
+        if self.spark.catalog.tableExists(full):
+            existing = self.spark.catalog.getTable(full)
+            if (existing.tableType or "").upper() == "MANAGED":
+                raise ValueError(f"{full} is a managed table; refusing to replace it")
+            self.spark.sql(f"DROP TABLE {full}")
+        self.spark.sql(f"ALTER TABLE {temporary} RENAME TO {full}")
+
     def append(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Append rows to ``layer.name``, creating it on first use."""
         full = f"{layer}.{name}"
