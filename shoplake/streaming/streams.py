@@ -103,16 +103,28 @@ def upsert_latest(
 ) -> None:
     """Keep ``layer.table`` holding the newest extract per order, micro-batch by micro-batch.
 
-    Each batch is reduced to its newest row per order, merged with the current
-    table by the same rule (so an older extract arriving late never wins), and
-    written as a new table version.
+    Each batch is reduced to its newest row per order. Those rows replace the
+    current row of their order only when they are newer (so an older extract
+    arriving late never wins); all other current rows are kept. The batch side
+    of both joins is small, so adaptive execution can broadcast it and the
+    current table is scanned and rewritten as a new version without a shuffle.
     """
 
     def merge(batch: DataFrame, _epoch: int) -> None:
         newest = latest_versions(batch)
         if warehouse.exists(layer, table):
             current = warehouse.table(layer, table)
-            newest = latest_versions(current.unionByName(newest))
+            # The current table is only ever filtered by the batch's keys (semi and
+            # anti joins with the small side on the right), never shuffled whole.
+            stamps = current.join(newest.select("order_id"), "order_id", "left_semi").select(
+                "order_id", F.col("extracted_at").alias("__current_at")
+            )
+            winners = (
+                newest.join(stamps, "order_id", "left")
+                .where(F.col("__current_at").isNull() | (F.col("extracted_at") > F.col("__current_at")))
+                .drop("__current_at")
+            )
+            newest = current.join(winners.select("order_id"), "order_id", "left_anti").unionByName(winners)
         warehouse.write(layer, table, newest)
 
     (
