@@ -1,0 +1 @@
+"""Runnable jobs and full-refresh pipelines."""

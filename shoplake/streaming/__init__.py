@@ -1,0 +1 @@
+"""Structured Streaming jobs: file ingestion, running counts, de-duplication, upserts and windows."""
