@@ -112,14 +112,21 @@ def _same_columns(a: StructType, b: StructType) -> bool:
 
 
 def publish_table(
-    spark: SparkSession, name: str, location: str, fmt: str = "parquet", schema: StructType | None = None
+    spark: SparkSession,
+    name: str,
+    location: str,
+    fmt: str = "parquet",
+    schema: StructType | None = None,
+    partitioned: bool = False,
 ) -> None:
     """Register the data at ``location`` under ``name``, replacing any earlier table of that name.
 
     The data is not copied. When the schema is unchanged the catalog entry is
     re-pointed in one step; otherwise the old entry is dropped and recreated.
     Dropping an external table leaves its files in place; a managed table is
-    refused, because dropping it would delete data.
+    refused, because dropping it would delete data. A partitioned table is
+    always recreated and its partitions are registered from the directory
+    layout, so no partition of an earlier version stays attached.
     """
     loc = _quote(location)
     if spark.catalog.tableExists(name):
@@ -127,12 +134,14 @@ def publish_table(
         if (existing.tableType or "").upper() == "MANAGED":
             raise ValueError(f"{name} is a managed table; refusing to replace it")
         new_schema = schema if schema is not None else spark.read.format(fmt).load(location).schema
-        if _same_columns(spark.table(name).schema, new_schema):
+        if not partitioned and _same_columns(spark.table(name).schema, new_schema):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{loc}'")
             spark.sql(f"REFRESH TABLE {name}")
             return
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{loc}'")
+    if partitioned:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
 class Warehouse:
@@ -190,7 +199,7 @@ class Warehouse:
         else:
             # The version directory is new, so it cannot be among the inputs being read.
             write_overwrite(observed, path, self.fmt, partition_by, check_source=False)
-            publish_table(self.spark, full, path, self.fmt, df.schema)
+            publish_table(self.spark, full, path, self.fmt, df.schema, partitioned=bool(partition_by))
         return self.table(layer, name), int(seen.get["n"])
 
     def _write_bucketed(self, full: str, df: DataFrame, path: str, keys: list[str], buckets: int) -> None:

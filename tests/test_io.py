@@ -124,3 +124,15 @@ def test_normalize_columns_renames_in_one_projection(spark):
     assert normalize_columns(df).columns == ["invoice_id", "tax_5"]
     report = [tuple(r) for r in column_name_report(df).collect()]
     assert report == [(1, "Invoice ID", "invoice_id"), (2, "Tax 5%", "tax_5")]
+
+
+def test_partitioned_versions_read_back_and_prune(spark):
+    wh = Warehouse(spark, run_dir(spark, "partition-test"))
+    wh.create_layers(("gold",))
+    df = spark.range(100).selectExpr("id", "id % 3 as p")
+    stored, n = wh.write_counted("gold", "part_probe", df, partition_by=["p"])
+    assert n == 100 and stored.count() == 100 and stored.where("p = 1").count() == 33
+    plan = stored.where("p = 1")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(p" in plan
+    wh.write("gold", "part_probe", df.where("id < 10"), partition_by=["p"])
+    assert wh.table("gold", "part_probe").count() == 10
