@@ -21,6 +21,7 @@ from shoplake.functions.measures import MONEY, money, money_sum
 from shoplake.functions.text import clean_text
 from shoplake.operators import duck
 from shoplake.operators.orders import GOLD_SELLER_CITY_REVENUE_SQL, silver_orders
+from shoplake.operators.quantiles import SKETCH_HEADROOM
 from shoplake.operators.ranking import rank_desc_with_running_total
 
 WHITESPACE_EDGES = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
@@ -690,8 +691,12 @@ def approx_distinct_buyers_by_state(customers: DataFrame, relative_sd: float = 0
 def approx_delivery_days_quantiles(
     orders: DataFrame, customers: DataFrame, relative_error: float = 0.01
 ) -> DataFrame:
-    """Per buyer state: delivered orders and sketch-based median and 90th percentile of delivery days."""
-    accuracy = max(1, round(1 / relative_error))
+    """Per buyer state: delivered orders and sketch-based median and 90th percentile of delivery days.
+
+    The sketch runs ten times tighter than ``relative_error``, the rank error
+    each result must stay within.
+    """
+    accuracy = max(1, round(SKETCH_HEADROOM / relative_error))
     so = silver_orders(distinct_orders(orders)).where(F.col("total_elapsed_days").isNotNull())
     c = customers.select("customer_id", "customer_state")
     q = (
