@@ -156,7 +156,9 @@ class Warehouse:
         """Create the layer namespaces if missing; running it again changes nothing."""
         for layer in layers:
             comment = _quote(LAYER_COMMENTS.get(layer, layer))
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT '{comment}'")
+            # The namespace's own folder sits under this root, not under the working directory.
+            location = _quote(f"{self.root}/{layer}.db")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT '{comment}' LOCATION '{location}'")
 
     def new_location(self, layer: str, name: str) -> str:
         version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
