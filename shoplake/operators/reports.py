@@ -816,3 +816,40 @@ SELECT a.seller_id, a.year, a.month, a.lines, CAST(a.rev AS DOUBLE) AS revenue,
        CASE WHEN b.rev <> 0 THEN (CAST(a.rev AS DOUBLE) - CAST(b.rev AS DOUBLE)) / CAST(b.rev AS DOUBLE) END AS growth
 FROM m a LEFT JOIN m b ON a.seller_id = b.seller_id AND a.year * 12 + a.month - 1 = b.year * 12 + b.month
 """
+
+
+def payment_mix_by_state(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per buyer state and payment type: orders paying with it, exact amount, and its share of the state's amount.
+
+    Distinct payment rows of distinct orders with a customer row; NULL states form one group.
+    """
+    p = payments.dropDuplicates().select("order_id", "payment_type", money(F.col("payment_value")).alias("v"))
+    o = distinct_orders(orders).select("order_id", "customer_id")
+    c = customers.select("customer_id", "customer_state")
+    rows = p.join(o, "order_id").join(c, "customer_id")
+    per_type = rows.groupBy("customer_state", "payment_type").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("v").alias("paid")
+    )
+    per_state = rows.groupBy(F.col("customer_state").alias("s")).agg(F.sum("v").alias("state_paid"))
+    joined = per_type.join(per_state, F.col("customer_state").eqNullSafe(F.col("s")), "left")
+    return joined.select(
+        "customer_state",
+        "payment_type",
+        "orders",
+        F.col("paid").cast("double").alias("paid"),
+        F.try_divide(F.col("paid").cast("double"), F.col("state_paid").cast("double")).alias("share_of_state_paid"),
+    )
+
+
+PAYMENT_MIX_BY_STATE_SQL = """
+WITH r AS (SELECT p.order_id, p.payment_type, CAST(p.payment_value AS DECIMAL(18,6)) AS v, c.customer_state
+           FROM (SELECT DISTINCT * FROM order_payments) p
+           JOIN (SELECT DISTINCT order_id, customer_id FROM shop_orders) o ON p.order_id = o.order_id
+           JOIN shop_customers c ON o.customer_id = c.customer_id),
+t AS (SELECT customer_state, sum(v) AS tp FROM r GROUP BY customer_state)
+SELECT r.customer_state, r.payment_type, count(DISTINCT r.order_id) AS orders, CAST(sum(r.v) AS DOUBLE) AS paid,
+       CASE WHEN CAST(t.tp AS DOUBLE) = 0 THEN NULL ELSE CAST(sum(r.v) AS DOUBLE) / CAST(t.tp AS DOUBLE) END
+         AS share_of_state_paid
+FROM r JOIN t ON r.customer_state IS NOT DISTINCT FROM t.customer_state
+GROUP BY r.customer_state, r.payment_type, t.tp
+"""

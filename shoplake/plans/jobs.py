@@ -582,3 +582,8 @@ def review_answer_time_by_score(spark, data_dir):
 def seller_monthly_growth(spark, data_dir):
     """Revenue per seller and month with the previous month's revenue and the growth."""
     return reports.seller_monthly_growth(*tables(spark, data_dir, "order_lines", "shop_orders"))
+
+
+def payment_mix_by_state(spark, data_dir):
+    """Orders, exact amount and share of the state's amount per buyer state and payment type."""
+    return reports.payment_mix_by_state(*tables(spark, data_dir, "shop_orders", "order_payments", "shop_customers"))
