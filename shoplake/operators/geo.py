@@ -82,10 +82,9 @@ def customer_seller_distance(
         "seller_zip",
         "left",
     )
-    order_cust = distinct_orders(orders).select("order_id", "customer_id").join(cust, "customer_id", "left")
+    order_cust = distinct_orders(orders, "customer_id").join(cust, "customer_id", "left")
     rows = (
-        distinct_lines(lines)
-        .select("order_id", "order_item_id", "seller_id")
+        distinct_lines(lines, "seller_id")
         .join(order_cust, "order_id", "left")
         .join(sell, "seller_id", "left")
     )

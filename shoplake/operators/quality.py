@@ -130,7 +130,8 @@ def _failed_strict(rules: Mapping[str, Column]) -> Column:
 
 def validate_timelines(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(consistent orders, orders with ``failed_rules``) over distinct order rows."""
-    checked = orders.dropDuplicates(["order_id"]).withColumn("failed_rules", _failed_strict(timeline_rules()))
+    # Copies of an order are identical, so a distinct keeps one row per order.
+    checked = orders.distinct().withColumn("failed_rules", _failed_strict(timeline_rules()))
     good = checked.where(F.size("failed_rules") == 0).drop("failed_rules")
     bad = checked.where(F.size("failed_rules") > 0)
     return good, bad

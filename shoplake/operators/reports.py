@@ -27,14 +27,25 @@ from shoplake.operators.ranking import rank_desc_with_running_total
 WHITESPACE_EDGES = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per order id (copies of an order are identical)."""
-    return orders.dropDuplicates(["order_id"])
+def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """One row per order id, keeping ``columns`` (every column when none are named).
+
+    Copies of an order are identical, so a distinct over the kept columns gives
+    one row per order. Spark plans it as a hash aggregate that drops copies
+    before the shuffle and reads only the kept columns.
+    """
+    keep = ["order_id", *[c for c in columns if c != "order_id"]] if columns else orders.columns
+    return orders.select(*keep).distinct()
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (order id, item id) (copies of a line are identical)."""
-    return lines.dropDuplicates(["order_id", "order_item_id"])
+def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per (order id, item id), keeping ``columns`` (every column when none are named).
+
+    Copies of a line are identical, so a distinct over the kept columns is enough.
+    """
+    keys = ["order_id", "order_item_id"]
+    keep = [*keys, *[c for c in columns if c not in keys]] if columns else lines.columns
+    return lines.select(*keep).distinct()
 
 
 def normalized_status(col):
@@ -170,7 +181,7 @@ FROM pts""",
 def repeat_buyer_rate_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per buyer state: buyers seen there, and those with two or more distinct orders anywhere."""
     cust = customers.select("customer_id", "customer_unique_id", "customer_state")
-    pairs = distinct_orders(orders).select("order_id", "customer_id").join(cust, "customer_id")
+    pairs = distinct_orders(orders, "customer_id").join(cust, "customer_id")
     per_buyer = pairs.groupBy("customer_unique_id").agg(F.count_distinct("order_id").alias("n_orders"))
     buyer_states = pairs.select("customer_state", "customer_unique_id").distinct()
     return (
@@ -198,7 +209,7 @@ FROM bs JOIN pb USING (customer_unique_id) GROUP BY customer_state
 def _paid_per_order(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Distinct orders with purchase year, month and quarter and their exact paid amount (decimal)."""
     day = utc_date(F.col("order_purchase_timestamp"))
-    o = distinct_orders(orders).select(
+    o = distinct_orders(orders, "order_purchase_timestamp").select(
         "order_id", F.year(day).alias("year"), F.month(day).alias("month"), F.quarter(day).alias("quarter")
     )
     paid = payments.dropDuplicates().groupBy("order_id").agg(F.sum(money(F.col("payment_value"))).alias("paid"))
@@ -291,7 +302,7 @@ FROM (SELECT DISTINCT * FROM order_payments) GROUP BY payment_type
 
 def order_status_funnel(orders: DataFrame) -> DataFrame:
     """Distinct orders per normalized status and each status's share."""
-    o = distinct_orders(orders).select(normalized_status(F.col("order_status")).alias("status"))
+    o = distinct_orders(orders, "order_status").select(normalized_status(F.col("order_status")).alias("status"))
     groups = o.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
     total = F.broadcast(o.agg(F.count(F.lit(1)).alias("all_orders")))
     return groups.crossJoin(total).select("status", "orders", (F.col("orders") / F.col("all_orders")).alias("share"))
@@ -317,9 +328,9 @@ def category_revenue_by_month(
     product with a large share of the lines is one row at that join.
     """
     day = utc_date(F.col("order_purchase_timestamp"))
-    o = distinct_orders(orders).select("order_id", F.year(day).alias("year"), F.month(day).alias("month"))
+    o = distinct_orders(orders, "order_purchase_timestamp").select("order_id", F.year(day).alias("year"), F.month(day).alias("month"))
     per_product = (
-        distinct_lines(lines)
+        distinct_lines(lines, "product_id", "price", "freight_value")
         .join(o, "order_id")
         .groupBy("product_id", "year", "month")
         .agg(
@@ -366,7 +377,7 @@ def products_missing_translation(products: DataFrame, lines: DataFrame, categori
     """Categories with no English name: products carrying them and distinct lines of those products."""
     names = F.broadcast(categories.select("product_category_name"))
     missing = products.where(F.col("product_category_name").isNotNull()).join(names, "product_category_name", "left_anti")
-    per_product = distinct_lines(lines).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    per_product = distinct_lines(lines, "product_id").groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     return (
         missing.select("product_id", "product_category_name")
         .join(per_product, "product_id", "left")
@@ -437,7 +448,7 @@ def seller_revenue_rank(lines: DataFrame, sellers: DataFrame, buckets: int = 256
     sellers is still ranked by many tasks. Sellers missing from the seller table
     form one NULL state.
     """
-    rev = distinct_lines(lines).groupBy("seller_id").agg(F.sum(money(F.col("price"))).alias("rev"))
+    rev = distinct_lines(lines, "seller_id", "price").groupBy("seller_id").agg(F.sum(money(F.col("price"))).alias("rev"))
     st = sellers.select("seller_id", "seller_state")
     per_seller = rev.join(st, "seller_id", "left")
     ranked = rank_desc_with_running_total(per_seller, "seller_state", "rev", buckets)
@@ -479,7 +490,7 @@ def seller_delivery_scorecard(lines: DataFrame, orders: DataFrame, reviews: Data
         F.sum("review_score").alias("score_sum"), F.count("review_score").alias("score_n")
     )
     facts = so.join(rv, "order_id", "left")
-    kept = distinct_lines(lines).join(so.select("order_id"), "order_id", "left_semi")
+    kept = distinct_lines(lines, "seller_id", "price").join(so.select("order_id"), "order_id", "left_semi")
     revenue = kept.groupBy("seller_id").agg(F.sum(money(F.col("price"))).alias("rev"))
     seller_orders = kept.select("seller_id", "order_id").distinct().join(facts, "order_id")
     per_seller = seller_orders.groupBy("seller_id").agg(
@@ -541,7 +552,7 @@ FROM order_reviews r JOIN so ON r.order_id = so.order_id GROUP BY so.overdue""",
 def freight_ratio_by_state(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per buyer state: distinct lines, exact price and freight sums, and freight relative to price."""
     per_order = (
-        distinct_lines(lines)
+        distinct_lines(lines, "price", "freight_value")
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -549,7 +560,7 @@ def freight_ratio_by_state(lines: DataFrame, orders: DataFrame, customers: DataF
             F.sum(money(F.col("freight_value"))).alias("f"),
         )
     )
-    o = distinct_orders(orders).select("order_id", "customer_id")
+    o = distinct_orders(orders, "customer_id")
     c = customers.select("customer_id", "customer_state")
     per_state = (
         per_order.join(o, "order_id")
@@ -581,7 +592,7 @@ GROUP BY c.customer_state
 
 def _buyer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     cust = customers.select("customer_id", "customer_unique_id", "customer_state")
-    return distinct_orders(orders).select("order_id", "customer_id", "order_purchase_timestamp").join(cust, "customer_id")
+    return distinct_orders(orders, "customer_id", "order_purchase_timestamp").join(cust, "customer_id")
 
 
 def purchase_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -589,7 +600,6 @@ def purchase_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFr
     month = F.trunc(utc_date(F.col("order_purchase_timestamp")), "month")
     active = _buyer_orders(orders, customers).select("customer_unique_id", month.alias("month")).distinct()
     cohorts = active.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     offset = (
         (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
     ).alias("month_offset")
@@ -598,6 +608,8 @@ def purchase_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFr
         .groupBy("cohort_month", offset)
         .agg(F.count(F.lit(1)).alias("active_buyers"))
     )
+    # Every buyer is active in its own cohort month, so the offset-0 count is the cohort size.
+    sizes = counts.where(F.col("month_offset") == 0).select("cohort_month", F.col("active_buyers").alias("cohort_size"))
     return counts.join(sizes, "cohort_month").select(
         "cohort_month",
         "month_offset",
@@ -630,7 +642,7 @@ def customer_lifetime_summary(
     prod = products.select("product_id", "product_category_name")
     spend = money(F.col("price")) + F.coalesce(money(F.col("freight_value")), F.lit(0).cast(MONEY))
     per_order = (
-        distinct_lines(lines)
+        distinct_lines(lines, "product_id", "price", "freight_value")
         .join(prod, "product_id", "left")
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("items"), F.sum(spend).alias("spend"), F.collect_set("product_category_name").alias("cats"))
@@ -782,9 +794,9 @@ def seller_monthly_growth(lines: DataFrame, orders: DataFrame) -> DataFrame:
     gives a NULL previous revenue rather than the last month that had sales.
     """
     day = utc_date(F.col("order_purchase_timestamp"))
-    o = distinct_orders(orders).select("order_id", F.year(day).alias("year"), F.month(day).alias("month"))
+    o = distinct_orders(orders, "order_purchase_timestamp").select("order_id", F.year(day).alias("year"), F.month(day).alias("month"))
     monthly = (
-        distinct_lines(lines)
+        distinct_lines(lines, "seller_id", "price")
         .join(o, "order_id")
         .groupBy("seller_id", "year", "month")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(money(F.col("price"))).alias("rev"))
@@ -824,7 +836,7 @@ def payment_mix_by_state(orders: DataFrame, payments: DataFrame, customers: Data
     Distinct payment rows of distinct orders with a customer row; NULL states form one group.
     """
     p = payments.dropDuplicates().select("order_id", "payment_type", money(F.col("payment_value")).alias("v"))
-    o = distinct_orders(orders).select("order_id", "customer_id")
+    o = distinct_orders(orders, "customer_id")
     c = customers.select("customer_id", "customer_state")
     rows = p.join(o, "order_id").join(c, "customer_id")
     per_type = rows.groupBy("customer_state", "payment_type").agg(

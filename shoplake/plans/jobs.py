@@ -439,7 +439,7 @@ def upsert_orders(spark, data_dir):
     """Merge the latest extracts into the orders table by order id, twice, to show the rerun changes nothing."""
     orders, updates = tables(spark, data_dir, "shop_orders", "order_updates")
     wh = warehouse(spark, "upsert-orders")
-    target = wh.write("silver", "orders_current", orders.dropDuplicates(["order_id"]))
+    target = wh.write("silver", "orders_current", orders.distinct())
     latest = versions.latest_versions(updates)
     merged = wh.write("silver", "orders_current", versions.merge_latest(target, latest))
     return wh.write("silver", "orders_current", versions.merge_latest(merged, latest))
