@@ -56,8 +56,9 @@ _TRANSLATE_SRC = _FOLD_SRC + "".join(_ONE_TO_ONE)
 _TRANSLATE_DST = _FOLD_DST + "".join(_ONE_TO_ONE.values())
 
 # Characters kept by strip_special_characters: letters, digits, underscore and
-# white space (Unicode separators plus the ASCII and C1 space controls).
-SPECIAL_CHARACTERS_JAVA = r"[^\p{L}\p{N}_\p{Z}\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}]"
+# white space (Unicode separators plus the ASCII and C1 space controls) except
+# the line feed, which is deleted along with everything else in the same pass.
+SPECIAL_CHARACTERS_JAVA = r"[^\p{L}\p{N}_\p{Z}\t\x{0B}\f\r\x{1C}-\x{1F}\x{85}]"
 
 
 def fold_accents(col: Column) -> Column:
@@ -69,9 +70,8 @@ def fold_accents(col: Column) -> Column:
 
 
 def strip_special_characters(col: Column) -> Column:
-    """Delete line feeds, then every character that is not a letter, digit, ``_`` or white space."""
-    no_lf = F.regexp_replace(col, "\n", "")
-    return F.regexp_replace(no_lf, SPECIAL_CHARACTERS_JAVA, "")
+    """Delete line feeds and every character that is not a letter, digit, ``_`` or white space, in one pass."""
+    return F.regexp_replace(col, SPECIAL_CHARACTERS_JAVA, "")
 
 
 def clean_text(col: Column) -> Column:
