@@ -20,6 +20,8 @@ LAZY_JOBS = [
     jobs.review_score_by_overdue, jobs.freight_ratio_by_state, jobs.purchase_cohort_retention,
     jobs.customer_lifetime_summary, jobs.approx_distinct_buyers_by_state, jobs.approx_delivery_days_quantiles,
     jobs.geolocation_zip_centroids, jobs.customer_seller_distance, jobs.latest_order_versions,
+    jobs.delivery_time_by_state, jobs.review_answer_time_by_score, jobs.seller_monthly_growth,
+    jobs.payment_mix_by_state,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
