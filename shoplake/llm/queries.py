@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.llm import bpe, language, language_model, packing, pages, secrets, tables
+from shoplake.llm import bpe, language, language_model, near_duplicates, packing, pages, secrets, tables
 
 
 def tokenizer(name: str) -> str:
@@ -36,3 +36,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.document_scores(tables.documents(spark, data_dir))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return near_duplicates.near_duplicates(tables.documents(spark, data_dir))
