@@ -58,7 +58,7 @@ def shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """For each document: ``doc_id``, ``n_shingles``, ``set_key`` (a hash of its set) and ``mins``, its smallest
+    """For each document: ``doc_id``, ``text_key`` (a hash of its text), ``n_shingles``, ``set_key`` (a hash of its set) and ``mins``, its smallest
     shingle under each random order. The last two are null for documents without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,12 +76,19 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                         mins[some, i] = np.minimum.reduceat(drawn, first).view(np.int64)
                 listed = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * ORDERS, pa.int32()), pa.array(mins.ravel()))
                 yield pa.record_batch(
-                    [batch.column("doc_id").slice(start, len(part)), pa.array(counts.astype(np.int64)), pa.array(keys, mask=~some), listed],
-                    ["doc_id", "n_shingles", "set_key", "mins"],
+                    [
+                        batch.column("doc_id").slice(start, len(part)),
+                        batch.column("text_key").slice(start, len(part)),
+                        pa.array(counts.astype(np.int64)),
+                        pa.array(keys, mask=~some),
+                        listed,
+                    ],
+                    ["doc_id", "text_key", "n_shingles", "set_key", "mins"],
                 )
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(sketch, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key long, mins array<long>")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    columns = "text_key long, n_shingles long, set_key long, mins array<long>"
+    return texts.mapInArrow(sketch, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {columns}")
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -241,6 +248,20 @@ def _against(members: DataFrame, pivots: DataFrame, sets: DataFrame, percent: in
     )
 
 
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The columns of ``near_duplicates`` with ``text_key``."""
+    sketched = stored(sketches(docs, size), "sketches")
+    reached = components(similar_sets(docs, sketched, size, percent))
+    rows = sketched.select("doc_id", "text_key", "n_shingles", "set_key").join(reached, F.col("set_key") == F.col("node"), "left")
+    rows = stored(rows.select("doc_id", "text_key", "n_shingles", F.coalesce("component", "set_key").alias("component")), "members")
+    smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
+    shared = stored(smallest.where("n > 1").drop("n"), "components")
+    component_id = F.coalesce("component_id", "doc_id")
+    return rows.join(shared, "component", "left").select(
+        "doc_id", "text_key", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
+    )
+
+
 def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -249,13 +270,14 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     words, null texts included, are linked with nothing. Rows without ``doc_id`` link others but can't
     name a component; one whose whole group has no ``doc_id`` has none, and is kept.
     """
-    sketched = stored(sketches(docs, size), "sketches")
-    reached = components(similar_sets(docs, sketched, size, percent))
-    rows = sketched.select("doc_id", "n_shingles", "set_key").join(reached, F.col("set_key") == F.col("node"), "left")
-    rows = stored(rows.select("doc_id", "n_shingles", F.coalesce("component", "set_key").alias("component")), "members")
-    smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
-    shared = stored(smallest.where("n > 1").drop("n"), "components")
-    component_id = F.coalesce("component_id", "doc_id")
-    return rows.join(shared, "component", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
-    )
+    return _grouped(docs, size, percent).drop("text_key")
+
+
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one that ``near_duplicates`` keeps.
+
+    Rows that repeat both ``doc_id`` and ``text`` are one document and stay together.
+    """
+    gone = stored(_grouped(docs, size, percent).where(~F.col("kept")).select("doc_id", "text_key").distinct(), "near-duplicates")
+    same = docs["doc_id"].eqNullSafe(gone["doc_id"]) & F.xxhash64(docs["text"]).eqNullSafe(gone["text_key"])
+    return docs.join(gone, same, "left_anti")

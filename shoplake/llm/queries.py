@@ -5,8 +5,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shoplake.llm import bpe, language, language_model, near_duplicates, packing, pages, secrets, tables
+from pyspark.sql import functions as F
+
+from shoplake.llm import (
+    bpe,
+    language,
+    language_model,
+    line_duplicates,
+    near_duplicates,
+    nearest,
+    packing,
+    pages,
+    secrets,
+    tables,
+    top_scores,
+)
 
 
 def tokenizer(name: str) -> str:
@@ -40,3 +53,17 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(tables.documents(spark, data_dir))
+
+
+def top_scoring_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best partners of every fiftieth vector."""
+    return top_scores.top_inner_products(tables.embeddings(spark, data_dir), F.col("vec_id") % 50 == 0)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors found for every twentieth one."""
+    return nearest.nearest(tables.embeddings(spark, data_dir), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_duplicates.without_repeated_lines(tables.documents(spark, data_dir))
