@@ -13,7 +13,7 @@ from shoplake.llm import language, line_duplicates, near_duplicates, packing, se
 from shoplake.llm.queries import tokenizer
 
 #: Mean probability that a document's language must reach; four even guesses have 0.25.
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
