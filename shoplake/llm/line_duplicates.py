@@ -30,7 +30,7 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     with a line one word shorter.
     """
     lines = texts.select(*_SAME_TEXT, F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    words = lines.select(*_SAME_TEXT, "number", F.split(F.trim("text"), r"\s+").alias("words")).withColumn("n", F.size("words"))
+    words = lines.select(*_SAME_TEXT, "number", F.split("text", " ").alias("words")).withColumn("n", F.size("words"))
     half = lambda n: [F.xxhash64(F.lit(0), F.slice("words", 1, n)), F.xxhash64(F.lit(1), F.slice("words", F.col("n") - n + 1, n))]
     halves = F.array(*half(F.floor(F.col("n") / 2).cast("int")), *half(F.floor((F.col("n") - 1) / 2).cast("int")))
     place = F.struct(*_SAME_TEXT, "number").alias("place")
@@ -76,7 +76,7 @@ def _near_repeats(texts: DataFrame, lines: DataFrame) -> DataFrame:
     of_text = wanted.groupBy(*_SAME_TEXT).agg(F.collect_list(F.struct("number", "line", "first")).alias("wanted"))
     found = texts.join(of_text, texts["doc_id"].eqNullSafe(of_text["doc_id"]) & (texts["text_key"] == of_text["text_key"]))
     split = found.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    words = F.split(F.trim(F.element_at("lines", F.col("w.number") + 1)), r"\s+")
+    words = F.split(F.element_at("lines", F.col("w.number") + 1), " ")
     suspects = stored(split.select("w.line", "w.first", words.alias("words")).dropDuplicates(["line"]), "suspect-words")
 
     variants = stored(_variants(suspects), "line-variants")
@@ -99,8 +99,8 @@ def without_repeated_lines(docs: DataFrame, drop_spent: bool = False) -> DataFra
     """``docs`` without the lines that repeat an earlier line of any document, or are one word away from it.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. A line goes even if the earlier one
-    goes too. Lines are compared by their words, whatever the white space, and lines of fewer than
-    ``LEAST_WORDS`` words stay. Every row and column stays: ``text`` loses lines, ``n_chars`` follows it
+    goes too. Words are what stands between spaces, and lines of fewer than ``LEAST_WORDS`` words
+    stay. Every row and column stays: ``text`` loses lines, ``n_chars`` follows it
     where the column exists, and a text left without lines is empty. With ``drop_spent``, documents go
     whose lines were removed down to short ones. Null texts stay null. Rows that repeat both ``doc_id``
     and ``text`` count as one and keep the same lines; rows without ``doc_id`` come first.
@@ -120,7 +120,7 @@ def without_repeated_lines(docs: DataFrame, drop_spent: bool = False) -> DataFra
     rows = keyed.drop("text").join(gone, same, "left")
     left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     if drop_spent:
-        rows = rows.where(F.col("gone").isNull() | F.exists(F.split(left, "\n"), lambda line: F.size(F.split(F.trim(line), r"\s+")) >= LEAST_WORDS))
+        rows = rows.where(F.col("gone").isNull() | F.exists(F.split(left, "\n"), lambda line: F.size(F.split(line, " ")) >= LEAST_WORDS))
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(left)
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
     return rows.select(*(columns.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))

@@ -3,8 +3,8 @@
 Documents with equal shingle sets count as one. Independent trees then branch the sets: at each node a
 set follows the smallest of its shingles under that node's random order, so that similar sets tend to
 stay together. Nodes that have become small are compared exhaustively, on full sets. In a large node all
-sets are first compared with a few pivots: those linked to the main pivot are known to belong
-together, and only pairs with one of the others are followed further down. What is still large at the
+sets are first compared with a few pivots. Most sets of a group of copies are then known to belong
+together, and only pairs with a set outside the node's main component are followed further down. What is still large at the
 last level is compared in blocks with each of these others, so nothing is left out there.
 
 A pair at the threshold similarity s shares a first node with probability s in each tree, so ``TREES``
@@ -14,6 +14,7 @@ trees miss it with probability (1 - s) ** TREES, about 3 in a million at 0.8. De
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -152,38 +153,40 @@ def _small_node_links(members: DataFrame, sets: DataFrame, percent: int) -> Data
 
 
 def _compared_with(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
-    """Compare every member of each node with all of its pivots, a block of either at a time.
+    """Links that connect every member of each node with all pivots that it is similar to.
 
-    Both have ``node``, ``block``, ``set_key`` and ``shingles``; pivots also ``place``, 1 for the main
-    one. Returns ``node``, ``set_key``, ``links`` (the pivots that a member is linked to) and ``settled``:
-    it is linked to the main pivot, or to another that is.
+    Both have ``node``, ``block``, ``set_key`` and ``shingles``. A task holds the pivots of one block while
+    its members pass by. A member that links several pivots needs one link itself; the pivots are then
+    linked with each other once.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, held, main = None, {}, set()
+        at, keys, held, groups = None, [], [], _Groups(0)
         for batch in batches:
-            out = []
+            links = []
             for row in batch.to_pylist():
                 if (row["node"], row["block"]) != at:
-                    at, held, main = (row["node"], row["block"]), {}, set()
+                    at, keys, held, groups = (row["node"], row["block"]), [], [], _Groups(0)
                 own, key = np.frombuffer(row["shingles"], np.uint64), row["set_key"]
-                if row["place"]:
-                    if row["place"] == 1 or any(alike(own, held[p], percent) for p in main):
-                        main.add(key)
-                    held[key] = own
-                else:
-                    links = [p for p, other in held.items() if p != key and alike(own, other, percent)]
-                    out.append((row["node"], key, links, key in main or not main.isdisjoint(links)))
-            if out:
-                node, key, links, settled = zip(*out)
-                yield pa.record_batch(
-                    [pa.array(node, pa.int64()), pa.array(key, pa.int64()), pa.array(links, pa.list_(pa.int64())), pa.array(settled)],
-                    ["node", "set_key", "links", "settled"],
-                )
-
-    rows = pivots.unionByName(members.withColumn("place", F.lit(0)))
-    dealt = rows.repartition("node", "block").sortWithinPartitions("node", "block", F.col("place") == 0, "place")
-    return dealt.mapInArrow(compare, "node long, set_key long, links array<long>, settled boolean")
+                if row["pivot"]:
+                    groups.above.append(len(keys))
+                    keys.append(key)
+                    held.append(own)
+                    continue
+                near: list[int] = []
+                for i, other in enumerate(held):
+                    if keys[i] != key and all(groups.top(i) != groups.top(j) for j in near) and alike(own, other, percent):
+                        near.append(i)
+                links += [(key, keys[i]) for i in near]
+                for i in near[1:]:
+                    groups.join(i, near[0])
+            if links:
+                a, b = zip(*links)
+                yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    rows = pivots.withColumn("pivot", F.lit(True)).unionByName(members.withColumn("pivot", F.lit(False)))
+    dealt = rows.repartition("node", "block").sortWithinPartitions("node", "block", F.desc("pivot"))
+    return dealt.mapInArrow(compare, "a long, b long")
 
 
 def _children(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
@@ -218,34 +221,38 @@ def similar_sets(docs: DataFrame, sketched: DataFrame, size: int, percent: int)
         if large.isEmpty():
             break
         members = stored(nodes.join(large, "node"), "large-nodes")
-        block = F.pmod(F.xxhash64("set_key", "node"), F.ceil(F.col("n") / BLOCK))
         by_chance = W.partitionBy("node").orderBy(F.xxhash64("set_key", "node"), "set_key")
         pivots = members.withColumn("place", F.row_number().over(by_chance)).where(F.col("place") <= PIVOTS)
-        compared = _against(members.withColumn("block", block), pivots, sets, percent)
-        links.append(compared.select(F.col("set_key").alias("a"), F.explode("links").alias("b")))
-        still = members.drop("open").join(compared.select("node", "set_key", (~F.col("settled")).alias("open")), ["node", "set_key"])
+        links.append(_against(members, pivots, sets, percent))
+        still = _open_members(members.drop("open"), components(_all(links)))
         if depth < LEVELS:
             nodes = stored(_children(still, mins, depth), "nodes")
-            continue
-        # At the last level each open set is a pivot for its whole node.
-        left = stored(still, "open-nodes")
-        others = left.where("open").withColumn("place", F.lit(2))
-        compared = _against(left.withColumn("block", block), others, sets, percent)
-        links.append(compared.select(F.col("set_key").alias("a"), F.explode("links").alias("b")))
-    found = links[0]
-    for more in links[1:]:
-        found = found.unionByName(more)
-    return found
+        else:  # each set that is still open is a pivot for its whole node
+            left = stored(still, "open-nodes")
+            links.append(_against(left, left.where("open"), sets, percent))
+    return _all(links)
+
+
+def _all(links: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, links)
+
+
+def _open_members(members: DataFrame, reached: DataFrame) -> DataFrame:
+    """``members`` with ``open``: whether a set lies outside the component that most sets of its node belong to."""
+    known = members.join(reached.withColumnRenamed("node", "set_key"), "set_key", "left")
+    known = known.withColumn("component", F.coalesce("component", "set_key"))
+    counts = known.groupBy("node", "component").agg(F.count("*").alias("sets"))
+    main = counts.groupBy("node").agg(F.max_by("component", F.struct("sets", "component")).alias("main"))
+    return known.join(main, "node").withColumn("open", F.col("component") != F.col("main")).drop("component", "main")
 
 
 def _against(members: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``_compared_with`` for members and pivots without their sets; each block gets all pivots of its node."""
+    """``_compared_with`` for members and pivots without their sets; members are dealt to blocks, and each block gets all pivots."""
+    block = F.pmod(F.xxhash64("set_key", "node"), F.ceil(F.col("n") / BLOCK))
     blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / BLOCK) - 1))
-    held = pivots.select("node", "set_key", "place", blocks.alias("block"))
     columns = ["node", "block", "set_key", "shingles"]
-    return stored(
-        _compared_with(members.join(sets, "set_key").select(*columns), held.join(sets, "set_key").select(*columns, "place"), percent), "compared"
-    )
+    dealt, held = (rows.select("node", "set_key", of.alias("block")).join(sets, "set_key").select(*columns) for rows, of in ((members, block), (pivots, blocks)))
+    return stored(_compared_with(dealt, held, percent), "links")
 
 
 def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
