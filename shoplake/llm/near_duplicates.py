@@ -4,8 +4,8 @@ Documents with equal shingle sets count as one. Independent trees then branch th
 set follows the smallest of its shingles under that node's random order, so that similar sets tend to
 stay together. Nodes that have become small are compared exhaustively, on full sets. In a large node all
 sets are first compared with a few pivots. Most sets of a group of copies are then known to belong
-together, and only pairs with a set outside the node's main component are followed further down. What is still large at the
-last level is compared in blocks with each of these others, so nothing is left out there.
+together, and only the sets outside the node's main component matter: few of them are compared with the whole node
+in blocks, many branch further. At the last level all of them are compared so, and nothing is left out.
 
 A pair at the threshold similarity s shares a first node with probability s in each tree, so ``TREES``
 trees miss it with probability (1 - s) ** TREES, about 3 in a million at 0.8. Deeper levels branch twice.
@@ -224,12 +224,15 @@ def similar_sets(docs: DataFrame, sketched: DataFrame, size: int, percent: int)
         by_chance = W.partitionBy("node").orderBy(F.xxhash64("set_key", "node"), "set_key")
         pivots = members.withColumn("place", F.row_number().over(by_chance)).where(F.col("place") <= PIVOTS)
         links.append(_against(members, pivots, sets, percent))
-        still = _open_members(members.drop("open"), components(_all(links)))
-        if depth < LEVELS:
-            nodes = stored(_children(still, mins, depth), "nodes")
-        else:  # each set that is still open is a pivot for its whole node
-            left = stored(still, "open-nodes")
-            links.append(_against(left, left.where("open"), sets, percent))
+        still = stored(_open_members(members.drop("open"), components(_all(links))), "open-sets")
+        # A few open sets are pivots for their whole node; many branch further.
+        few = F.lit(True) if depth == LEVELS else F.col("n_open") <= SMALL
+        rest = still.where(few)
+        links.append(_against(rest, rest.where("open"), sets, percent))
+        many = still.where(~few)
+        if many.isEmpty():
+            break
+        nodes = stored(_children(many, mins, depth), "nodes")
     return _all(links)
 
 
@@ -238,12 +241,16 @@ def _all(links: list[DataFrame]) -> DataFrame:
 
 
 def _open_members(members: DataFrame, reached: DataFrame) -> DataFrame:
-    """``members`` with ``open``: whether a set lies outside the component that most sets of its node belong to."""
+    """``members`` of nodes with open sets: those outside the component that most sets of the node belong to.
+
+    Adds ``open``, and ``n_open``, the number of such sets in the node.
+    """
     known = members.join(reached.withColumnRenamed("node", "set_key"), "set_key", "left")
     known = known.withColumn("component", F.coalesce("component", "set_key"))
     counts = known.groupBy("node", "component").agg(F.count("*").alias("sets"))
-    main = counts.groupBy("node").agg(F.max_by("component", F.struct("sets", "component")).alias("main"))
-    return known.join(main, "node").withColumn("open", F.col("component") != F.col("main")).drop("component", "main")
+    largest = F.struct("sets", "component")
+    main = counts.groupBy("node").agg(F.max_by("component", largest).alias("main"), (F.sum("sets") - F.max("sets")).alias("n_open"))
+    return known.join(main.where("n_open > 0"), "node").withColumn("open", F.col("component") != F.col("main")).drop("component", "main")
 
 
 def _against(members: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
