@@ -32,28 +32,31 @@ EXTRA_LATIN_FOLDS = {
     "ı": "i",
     "þ": "th",
     "Þ": "Th",
+    "ħ": "h",
+    "Ħ": "H",
+    "ŧ": "t",
+    "Ŧ": "T",
+    "ŋ": "ng",
+    "Ŋ": "NG",
+    "ĸ": "k",
 }
 
 
-def _latin_single_folds() -> tuple[str, str]:
-    """Pairs (accented letter, base letter) for the Latin-1 and Latin Extended blocks."""
-    src, dst = [], []
-    for code in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
-        ch = chr(code)
-        if ch in EXTRA_LATIN_FOLDS:
-            continue
-        base = unicodedata.normalize("NFKD", ch)[:1]
-        if base != ch and base.isascii() and base.isalpha():
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
+def _latin_folds() -> dict[str, str]:
+    """ASCII spelling of every letter of the Latin blocks, ordinal signs included, that decomposes into ASCII letters."""
+    folds = dict(EXTRA_LATIN_FOLDS)
+    for code in [0x00AA, 0x00BA, *range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
+        parts = unicodedata.normalize("NFKD", chr(code))
+        letters = "".join(c for c in parts if c.isascii() and c.isalpha())
+        if letters and chr(code) not in folds:
+            folds[chr(code)] = letters
+    return folds
 
 
-_FOLD_SRC, _FOLD_DST = _latin_single_folds()
-_ONE_TO_ONE = {k: v for k, v in EXTRA_LATIN_FOLDS.items() if len(v) == 1}
-_ONE_TO_MANY = {k: v for k, v in EXTRA_LATIN_FOLDS.items() if len(v) > 1}
-_TRANSLATE_SRC = _FOLD_SRC + "".join(_ONE_TO_ONE)
-_TRANSLATE_DST = _FOLD_DST + "".join(_ONE_TO_ONE.values())
+_FOLDS = _latin_folds()
+_ONE_TO_MANY = {k: v for k, v in _FOLDS.items() if len(v) > 1}
+_TRANSLATE_SRC = "".join(k for k, v in _FOLDS.items() if len(v) == 1)
+_TRANSLATE_DST = "".join(v for v in _FOLDS.values() if len(v) == 1)
 
 # Characters kept by strip_special_characters: letters, digits, underscore and
 # white space (Unicode separators plus the ASCII and C1 space controls) except
@@ -63,9 +66,18 @@ SPECIAL_CHARACTERS_JAVA = r"[^\p{L}\p{N}_\p{Z}\t\x{0B}\f\r\x{1C}-\x{1F}\x{85}]"
 
 def fold_accents(col: Column) -> Column:
     """Replace accented Latin letters by their ASCII base letters (ß -> ss, æ -> ae, œ -> oe)."""
-    out = F.translate(col, _TRANSLATE_SRC, _TRANSLATE_DST)
+    single = F.translate(col, _TRANSLATE_SRC, _TRANSLATE_DST)
+    out = single
     for ch, repl in _ONE_TO_MANY.items():
         out = F.replace(out, F.lit(ch), F.lit(repl))
+    return F.when(F.regexp_like(col, F.lit(f"[{''.join(_ONE_TO_MANY)}]")), out).otherwise(single)
+
+
+def fold_accents_sql(expression: str) -> str:
+    """The rule of :func:`fold_accents` as SQL text."""
+    out = f"translate({expression}, '{_TRANSLATE_SRC}', '{_TRANSLATE_DST}')"
+    for ch, repl in _ONE_TO_MANY.items():
+        out = f"replace({out}, '{ch}', '{repl}')"
     return out
 
 

@@ -27,8 +27,12 @@ REFERENCE_CHECKS = (
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose reference is NULL or missing from the parent (an anti-join; NULL never matches)."""
-    keys = parent.select(F.col(parent_column).alias(column)).distinct()
+    """Child rows whose reference is NULL or missing from the parent (an anti-join; NULL never matches).
+
+    Repeated parent keys don't matter to an anti-join. Left as they are, both sides are plain shuffles,
+    whose hot keys adaptive execution can split.
+    """
+    keys = parent.select(F.col(parent_column).alias(column))
     return child.join(keys, column, "left_anti")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.calendar import elapsed_time, utc_date
 from shoplake.functions.measures import MONEY, money, money_sum
-from shoplake.functions.text import clean_text
+from shoplake.functions.text import clean_text, fold_accents_sql
 from shoplake.operators import duck
 from shoplake.operators.orders import GOLD_SELLER_CITY_REVENUE_SQL, silver_orders
 from shoplake.operators.quantiles import SKETCH_HEADROOM
@@ -103,12 +103,10 @@ def clean_review_text(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", "order_id", clean_text(F.col("review_comment_message")).alias("clean_message"))
 
 
-CLEAN_REVIEW_TEXT_SQL = r"""
+CLEAN_REVIEW_TEXT_SQL = rf"""
 SELECT review_id, order_id,
-       regexp_replace(replace(strip_accents(
-         replace(replace(replace(replace(replace(replace(review_comment_message,
-           'ß', 'ss'), 'æ', 'ae'), 'Æ', 'AE'), 'œ', 'oe'), 'Œ', 'OE'), 'ẞ', 'SS')), chr(10), ''),
-         '[^\pL\pN_\pZ\t\n\x0B\f\r\x1C-\x1F\x{85}]', '', 'g') AS clean_message
+       regexp_replace(replace({fold_accents_sql('review_comment_message')}, chr(10), ''),
+         '[^\pL\pN_\pZ\t\n\x0B\f\r\x1C-\x1F\x{{85}}]', '', 'g') AS clean_message
 FROM order_reviews
 """
 
@@ -152,11 +150,12 @@ def dispatch_vs_delivery(orders: DataFrame) -> DataFrame:
         F.var_pop("y").alias("vy"),
         F.avg("x").alias("mx"),
         F.avg("y").alias("my"),
+        # Merged partial variances of equal values are not exactly 0, so spread is told from the extremes.
+        (F.min("x") < F.max("x")).alias("x_varies"),
+        (F.min("y") < F.max("y")).alias("y_varies"),
     )
-    slope = F.when((F.col("n") >= 2) & (F.col("vx") > 0), F.col("cxy") / F.col("vx"))
-    corr = F.when(
-        (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))
-    )
+    slope = F.when(F.col("x_varies"), F.col("cxy") / F.col("vx"))
+    corr = F.when(F.col("x_varies") & F.col("y_varies"), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
     return stats.select(
         "n",
         slope.alias("slope"),
@@ -167,9 +166,9 @@ def dispatch_vs_delivery(orders: DataFrame) -> DataFrame:
 
 DISPATCH_VS_DELIVERY_SQL = duck.with_views(
     """SELECT count(*) AS n,
-  CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN covar_pop(x, y) / var_pop(x) END AS slope,
-  CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) END AS intercept,
-  CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)) END
+  CASE WHEN min(x) < max(x) THEN covar_pop(x, y) / var_pop(x) END AS slope,
+  CASE WHEN min(x) < max(x) THEN avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) END AS intercept,
+  CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)) END
     AS correlation
 FROM pts""",
     so=duck.SILVER_ORDERS,
@@ -341,7 +340,7 @@ def category_revenue_by_month(
     )
     prod = products.select("product_id", "product_category_name")
     # The category table is a fixed list of about seventy names.
-    names = F.broadcast(categories.select("product_category_name", F.col("product_category_name_english").alias("category_english")))
+    names = categories.select("product_category_name", F.col("product_category_name_english").alias("category_english"))
     per_cat = (
         per_product.join(prod, "product_id", "left")
         .groupBy("year", "month", "product_category_name")
@@ -375,7 +374,7 @@ GROUP BY ALL
 
 def products_missing_translation(products: DataFrame, lines: DataFrame, categories: DataFrame) -> DataFrame:
     """Categories with no English name: products carrying them and distinct lines of those products."""
-    names = F.broadcast(categories.select("product_category_name"))
+    names = categories.select("product_category_name")
     missing = products.where(F.col("product_category_name").isNotNull()).join(names, "product_category_name", "left_anti")
     per_product = distinct_lines(lines, "product_id").groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     return (

@@ -18,7 +18,7 @@ from shoplake.sources.files import read_table_files
 from shoplake.sources.schemas import MARKETPLACE_TABLES, PROFILED_TABLES, SCHEMAS
 from shoplake.sources.sinks import Warehouse, publish_table, write_append, write_overwrite
 from shoplake.streaming import streams
-from shoplake.workspace import run_dir
+from shoplake.workspace import run_dir, warehouse_dir
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -33,8 +33,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """A warehouse under a fresh run folder in the shared checkpoint folder, with its layers created."""
-    wh = Warehouse(spark, run_dir(spark, label))
+    """A warehouse under a fresh folder of the session's warehouse directory, with its layers created."""
+    wh = Warehouse(spark, warehouse_dir(spark, label))
     wh.create_layers()
     return wh
 
@@ -439,7 +439,8 @@ def upsert_orders(spark, data_dir):
     """Merge the latest extracts into the orders table by order id, twice, to show the rerun changes nothing."""
     orders, updates = tables(spark, data_dir, "shop_orders", "order_updates")
     wh = warehouse(spark, "upsert-orders")
-    target = wh.write("silver", "orders_current", orders.distinct())
+    first = orders.distinct().withColumn("last_extracted_at", F.lit(None).cast("timestamp"))
+    target = wh.write("silver", "orders_current", first)
     latest = versions.latest_versions(updates)
     merged = wh.write("silver", "orders_current", versions.merge_latest(target, latest))
     return wh.write("silver", "orders_current", versions.merge_latest(merged, latest))
@@ -482,8 +483,7 @@ def promote_to_silver(spark, data_dir):
 def publish_table_job(spark, data_dir):
     """Publish sellers, then customers under the same table name; the name then reads customers only."""
     sellers, customers = tables(spark, data_dir, "shop_sellers", "shop_customers")
-    root = run_dir(spark, "publish")
-    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
+    root = warehouse(spark, "publish").root
     write_overwrite(sellers, f"{root}/sellers")
     publish_table(spark, "gold.published_entities", f"{root}/sellers")
     write_overwrite(customers, f"{root}/customers")
@@ -559,11 +559,10 @@ def stream_order_updates_upsert(spark, data_dir):
 
 
 def stream_late_delivery_windows(spark, data_dir):
-    """Daily delivered and overdue counts by delivery time, emitted once the watermark closes them."""
-    root = run_dir(spark, "stream-late-windows")
-    windows = streams.late_delivery_windows(_stream(spark, data_dir, "shop_orders"))
-    streams.append_files(windows, f"{root}/windows", f"{root}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/windows")
+    """Daily delivered and overdue counts by delivery time, with a flag for days that are closed."""
+    wh, progress = warehouse(spark, "stream-late-windows"), run_dir(spark, "stream-late-windows")
+    streams.late_delivery_windows(_stream(spark, data_dir, "shop_orders"), progress, wh, "gold", "late_deliveries")
+    return wh.table("gold", "late_deliveries")
 
 
 # --- further analyses ---------------------------------------------------------------------------

@@ -31,17 +31,22 @@ LAYER_COMMENTS = {
 }
 
 
-def _normalize(path: str) -> str:
-    if path.startswith("file:"):
-        path = "/" + path[len("file:") :].lstrip("/")
-    return path.rstrip("/")
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the file system names it: absolute, with its scheme, and without escapes."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString().rstrip("/")
 
 
 def reads_from(df: DataFrame, path: str) -> bool:
     """True when any file the DataFrame reads lies at or under ``path``."""
-    target = _normalize(path)
-    for f in df.inputFiles():
-        src = _normalize(f)
+    spark = df.sparkSession
+    target = _qualified(spark, path)
+    jvm = spark.sparkContext._jvm
+    # Spark reports its input files as escaped URIs; one file of each folder is enough.
+    folders = {f.rpartition("/")[0]: f for f in df.inputFiles()}
+    for f in folders.values():
+        src = _qualified(spark, jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString())
         if src == target or src.startswith(target + "/"):
             return True
     return False
@@ -73,10 +78,12 @@ def write_overwrite(
     and a new version belongs in a new location (see :class:`Warehouse`). The
     source check lists the input files on the driver; callers writing to a
     location that cannot be an input (a fresh versioned directory) skip it.
+    Jobs that run again and again should use :meth:`Warehouse.write`, because a
+    later process may not replace what this one wrote.
     """
     if fmt not in ("parquet", "orc", "json", "csv"):
         raise ValueError(f"unsupported format {fmt!r}")
-    key = _normalize(path)
+    key = _qualified(df.sparkSession, path)
     if key not in _WRITTEN_HERE and _exists(df.sparkSession, path):
         raise ValueError(f"refusing to overwrite {path!r}: it holds data this job did not write")
     if check_source and reads_from(df, path):
@@ -194,7 +201,9 @@ class Warehouse:
         """
         path = self.new_location(layer, name)
         seen = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
-        observed = df.observe(seen, F.count(F.lit(1)).alias("n"))
+        # Counted after the shuffle, so that rows of a repeated map stage don't count twice.
+        placed = df.repartition(buckets or 200, *bucket_by) if bucket_by else df
+        observed = placed.observe(seen, F.count(F.lit(1)).alias("n"))
         full = f"{layer}.{name}"
         if bucket_by:
             self._write_bucketed(full, observed, path, list(bucket_by), buckets or 200)
@@ -207,14 +216,13 @@ class Warehouse:
     def _write_bucketed(self, full: str, df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
         """Write a bucketed version under a temporary name, then swap it in for ``full``.
 
-        Rows are first hash-partitioned on the keys into ``buckets`` partitions,
-        so each task writes exactly one bucket file.
+        The rows come hash-partitioned on the keys into ``buckets`` partitions, so
+        each task writes exactly one bucket file.
         """
         layer = full.split(".", 1)[0]
         temporary = f"{layer}.{full.split('.', 1)[1]}__v{uuid.uuid4().hex[:12]}"
         (
-            df.repartition(buckets, *keys)
-            .write.format(self.fmt)
+            df.write.format(self.fmt)
             .bucketBy(buckets, *keys)
             .sortBy(*keys)
             .option("path", path)

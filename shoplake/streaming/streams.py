@@ -136,22 +136,40 @@ def upsert_latest(
     )
 
 
-def late_delivery_windows(orders_stream: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Daily windows of delivered and overdue orders by delivery time.
+def late_delivery_windows(
+    orders_stream: DataFrame, checkpoint: str, warehouse: Warehouse, layer: str, table: str, lateness_days: int = 3
+) -> None:
+    """Maintain ``layer.table``: delivered and overdue orders per day of delivery.
 
-    The watermark lets a window close once deliveries ``lateness`` past its end
-    have been seen; its counts are then final and the state is dropped.
+    Orders arrive by purchase, so deliveries come in any order. The state keeps one row per day and counts
+    every delivery, however late. ``closed`` tells whether a delivery ``lateness_days`` past the day's end
+    has been seen, after which few changes are to be expected.
     """
     delivered = silver_orders(orders_stream).where(F.col("order_delivered_customer_date").isNotNull())
-    return (
-        delivered.withWatermark("order_delivered_customer_date", lateness)
-        .groupBy(F.window("order_delivered_customer_date", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("delivered_orders"), F.count_if(F.col("overdue")).alias("overdue_orders"))
-        .select(
+    days = delivered.groupBy(F.window("order_delivered_customer_date", "1 day").alias("w")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(F.col("overdue")).alias("overdue_orders"),
+        F.max("order_delivered_customer_date").alias("latest"),
+    )
+
+    def publish(batch: DataFrame, _epoch: int) -> None:
+        latest = batch.agg(F.max("latest").alias("latest_of_all"))
+        closed = F.col("latest_of_all") >= F.col("w.end") + F.make_dt_interval(F.lit(lateness_days))
+        rows = batch.crossJoin(F.broadcast(latest)).select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "delivered_orders",
             "overdue_orders",
             (F.col("overdue_orders") / F.col("delivered_orders")).alias("overdue_share"),
+            closed.alias("closed"),
         )
+        warehouse.write(layer, table, rows)
+
+    (
+        days.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )

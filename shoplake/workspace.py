@@ -33,3 +33,11 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job under the shared folder."""
     return f"{shared_dir(spark)}/shoplake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def warehouse_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder for the tables of one job, in the session's warehouse directory.
+
+    Tables outlive the run that wrote them, so they don't belong among checkpoints.
+    """
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shoplake/{label}-{uuid.uuid4().hex[:12]}"

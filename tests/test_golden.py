@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.functions import calendar as cal
 from shoplake.functions import measures, text
 from shoplake.operators import orders as om
-from shoplake.operators import rfv
+from shoplake.operators import reports, rfv
 from shoplake.sources.schemas import SCHEMAS
 
 
@@ -191,3 +191,27 @@ def test_time_parts_and_required_columns(spark):
     parts = df.select(*[c.alias(n) for n, c in cal.time_parts(F.col("t")).items()]).collect()
     assert tuple(parts[0]) == (13, 8, 59) and tuple(parts[1]) == (None, None, None)
     assert require_not_null(df, ["t", "v"]).count() == 1
+
+
+def test_every_latin_letter_folds_to_ascii(spark):
+    letters = [chr(c) for c in [0xAA, 0xBA, *range(0xC0, 0x180)] if chr(c).isalpha()]
+    df = spark.createDataFrame([(c,) for c in [*letters, "ĳs", "ǆ"]], "s string")
+    folded = [r.c for r in df.select(text.fold_accents(F.col("s")).alias("c")).collect()]
+    assert all(c.isascii() and c for c in folded)
+    assert folded[-2:] == ["ijs", "dz"]
+    assert text.clean_column_name("Nº Pedido") == "no_pedido"
+
+
+@pytest.mark.parametrize("constant", ["x", "y"])
+def test_no_line_through_points_without_spread(spark, constant):
+    """28 orders in 4 partitions, all handed over, or all delivered, after the same time."""
+    start = dt.datetime(2018, 5, 1)
+    rows = []
+    for i in range(28):
+        sent = start + dt.timedelta(minutes=43 if constant == "x" else 43 + i)
+        arrived = start + dt.timedelta(days=9 if constant == "y" else 5 + i)
+        rows.append((f"o{i}", "c", "delivered", start, start, sent, arrived, start + dt.timedelta(days=30)))
+    orders = spark.createDataFrame(rows, SCHEMAS["shop_orders"]).repartition(4)
+    row = reports.dispatch_vs_delivery(orders).first()
+    assert row.n == 28 and row.correlation is None
+    assert (row.slope is None) == (row.intercept is None) == (constant == "x")

@@ -72,6 +72,18 @@ def test_overwrite_replaces_schema_and_refuses_own_source(spark, tmp_path):
     assert spark.read.parquet(path).count() == 2
 
 
+@pytest.mark.parametrize("form", ["plain", "with space", "relative", "uri"])
+def test_overwrite_refuses_its_source_however_the_path_is_written(spark, tmp_path, form):
+    path = str(tmp_path / ("own source" if form == "with space" else "own"))
+    # Relative to the folder that the JVM runs in.
+    home = spark.sparkContext._jvm.java.lang.System.getProperty("user.dir")
+    path = {"relative": os.path.relpath(path, home), "uri": f"file://{path}"}.get(form, path)
+    write_overwrite(spark.range(4), path)
+    with pytest.raises(ValueError, match="read from it"):
+        write_overwrite(spark.read.parquet(path).where("id > 1"), path)
+    assert spark.read.parquet(path).count() == 4
+
+
 def test_overwrite_never_replaces_data_it_did_not_write(spark, tmp_path):
     path = str(tmp_path / "foreign")
     spark.range(3).write.parquet(path)

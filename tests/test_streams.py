@@ -94,7 +94,24 @@ def test_late_delivery_windows_count_overdue(spark):
         ("o3", "c3", "delivered", t, t, t, t + 20 * day, t + 10 * day),
     ]
     _land(spark, f"{root}/landing", "f1", rows, schema)
-    windows = streams.late_delivery_windows(streams.file_stream(spark, f"{root}/landing/*", schema), "1 day")
-    streams.append_files(windows, f"{root}/out", f"{root}/ck").awaitTermination()
-    got = [(r.window_start, r.delivered_orders, r.overdue_orders) for r in spark.read.parquet(f"{root}/out").collect()]
-    assert got == [(t + 5 * day, 2, 1)]
+    stream = streams.file_stream(spark, f"{root}/landing/*", schema)
+    wh = Warehouse(spark, f"{root}/tables")
+    wh.create_layers()
+    streams.late_delivery_windows(stream, f"{root}/ck", wh, "gold", "late_probe", 1)
+    got = [(r.window_start, r.delivered_orders, r.overdue_orders, r.closed) for r in wh.table("gold", "late_probe").orderBy("window_start").collect()]
+    assert got == [(t + 5 * day, 2, 1, True), (t + 20 * day, 1, 1, False)]
+
+
+def test_late_delivery_windows_do_not_depend_on_the_files(spark, sf_dir):
+    orders = spark.read.parquet(f"{sf_dir}/shop_orders.parquet")
+    results = []
+    for files in (1, 12):
+        root = run_dir(spark, "late-window-files")
+        orders.repartitionByRange(files, "order_purchase_timestamp").write.parquet(f"{root}/landing")
+        stream = spark.readStream.schema(orders.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing")
+        wh = Warehouse(spark, f"{root}/tables")
+        wh.create_layers()
+        streams.late_delivery_windows(stream, f"{root}/ck", wh, "gold", "late_probe")
+        results.append(sorted(tuple(r) for r in wh.table("gold", "late_probe").collect()))
+    assert results[0] == results[1]
+    assert sum(r[2] for r in results[0]) == orders.where("order_delivered_customer_date is not null").count()
