@@ -12,15 +12,11 @@ from pyspark.sql import functions as F
 from shoplake.llm import language, line_duplicates, near_duplicates, packing, secrets, tables
 from shoplake.llm.queries import tokenizer
 
-#: Mean probability that a document's language must reach; four even guesses have 0.25.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents without letters, and those that read like none of the languages in ``lang``."""
+    """Leave out documents whose language can't be told; those that mix several languages stay."""
     found = language.predictions(docs, docs, docs.columns)
-    sure = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(sure).select("doc.*")
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("doc.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
