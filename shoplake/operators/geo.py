@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.text import fold_accents, fold_accents_sql
 from shoplake.operators.reports import distinct_lines, distinct_orders
 
 EARTH_RADIUS_KM = 6371.0
@@ -109,3 +110,39 @@ SELECT x.order_id, x.order_item_id, x.customer_zip, x.seller_zip,
          + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lng) - radians(a.lng)) / 2), 2))) AS distance_km
 FROM x LEFT JOIN cent a ON x.customer_zip = a.zip_code_prefix LEFT JOIN cent b ON x.seller_zip = b.zip_code_prefix
 """
+
+_SPACES = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+"
+
+
+def clean_city(text: Column) -> Column:
+    """A city in lower-case ASCII, single-spaced, without what follows a ``/``; NULL if no letter is left."""
+    before_slash = F.substring_index(F.lower(fold_accents(text)), "/", 1)
+    city = F.trim(F.regexp_replace(before_slash, _SPACES, " "))
+    return F.when(F.regexp_like(city, F.lit(r"\p{L}")), city)
+
+
+def repaired_seller_cities(sellers: DataFrame, points: DataFrame) -> DataFrame:
+    """One clean city per seller: its own, else the usual one of its postal prefix, else NULL; ``city_source`` says which."""
+    kept = points.where(F.col("geolocation_lat").between(*LAT_RANGE) & F.col("geolocation_lng").between(*LNG_RANGE))
+    postal = _mode(kept, "geolocation_zip_code_prefix", "geolocation_city", "city").select(
+        F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix"), clean_city(F.col("city")).alias("postal")
+    )
+    rows = sellers.select("seller_id", "seller_zip_code_prefix", F.col("seller_city").alias("raw_city"), clean_city(F.col("seller_city")).alias("own"))
+    source = F.when(F.col("own").isNotNull(), "seller").when(F.col("postal").isNotNull(), "postal").otherwise("none")
+    return rows.join(postal, "seller_zip_code_prefix", "left").select(
+        "seller_id", "raw_city", F.coalesce("own", "postal").alias("city"), source.alias("city_source")
+    )
+
+
+def _clean_city_sql(text: str) -> str:
+    city = f"trim(regexp_replace(split_part(lower({fold_accents_sql(text)}), '/', 1), '{_SPACES}', ' ', 'g'))"
+    return f"CASE WHEN regexp_matches({city}, '\\p{{L}}') THEN {city} END"
+
+
+REPAIRED_SELLER_CITIES_SQL = f"""
+WITH z AS ({GEOLOCATION_ZIP_CENTROIDS_SQL}),
+c AS (SELECT seller_id, seller_city AS raw_city, {_clean_city_sql('seller_city')} AS own, {_clean_city_sql('z.city')} AS postal
+      FROM shop_sellers LEFT JOIN z ON zip_code_prefix = seller_zip_code_prefix)
+SELECT seller_id, raw_city, coalesce(own, postal) AS city,
+       CASE WHEN own IS NOT NULL THEN 'seller' WHEN postal IS NOT NULL THEN 'postal' ELSE 'none' END AS city_source FROM c
+"""

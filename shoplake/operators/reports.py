@@ -864,3 +864,73 @@ SELECT r.customer_state, r.payment_type, count(DISTINCT r.order_id) AS orders, C
 FROM r JOIN t ON r.customer_state IS NOT DISTINCT FROM t.customer_state
 GROUP BY r.customer_state, r.payment_type, t.tp
 """
+
+
+# --- billing and layer questions --------------------------------------------------------------
+
+#: Rounding of split payments that still counts as balanced.
+BALANCE_TOLERANCE = "0.05"
+
+
+def payment_reconciliation(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each order was billed and what was paid for it, with the reason if they differ.
+
+    The three tables are stacked, so one aggregation by order does the work of two full joins.
+    """
+    none = F.lit(None).cast(MONEY)
+    known = orders.select("order_id", F.lit("order").alias("part"), none.alias("amount"))
+    due = money(F.col("price")) + F.coalesce(money(F.col("freight_value")), F.lit(0).cast(MONEY))
+    billed = distinct_lines(lines, "price", "freight_value").select("order_id", F.lit("line").alias("part"), due.alias("amount"))
+    paid = payments.select("order_id", "payment_sequential", "payment_value").distinct()
+    paid = paid.select("order_id", F.lit("payment").alias("part"), money(F.col("payment_value")).alias("amount"))
+    total = lambda part: F.coalesce(F.sum(F.when(F.col("part") == part, F.col("amount"))), F.lit(0))
+    has = lambda part: F.bool_or(F.col("part") == part)
+    sums = known.unionByName(billed).unionByName(paid).groupBy("order_id").agg(
+        total("line").alias("billed"),
+        total("payment").alias("paid"),
+        has("order").alias("known"),
+        has("line").alias("has_lines"),
+        has("payment").alias("has_payments"),
+    )
+    difference = F.col("paid") - F.col("billed")
+    outcome = (
+        F.when(~F.col("known"), "unknown_order")
+        .when(~F.col("has_payments"), "no_payment")
+        .when(~F.col("has_lines"), "no_lines")
+        .when(F.abs(difference) <= F.lit(BALANCE_TOLERANCE).cast(MONEY), "balanced")
+        .when(difference < 0, "underpaid")
+        .otherwise("overpaid")
+    )
+    doubles = {"billed": F.col("billed"), "paid": F.col("paid"), "difference": difference}
+    return sums.select("order_id", *(c.cast("double").alias(n) for n, c in doubles.items()), outcome.alias("outcome"))
+
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT order_id, sum(CAST(price AS DECIMAL(18, 6)) + coalesce(CAST(freight_value AS DECIMAL(18, 6)), 0)) AS b
+           FROM (SELECT DISTINCT * FROM order_lines) GROUP BY 1),
+p AS (SELECT order_id, sum(CAST(payment_value AS DECIMAL(18, 6))) AS p FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1),
+o AS (SELECT DISTINCT order_id, true AS known FROM shop_orders),
+j AS (SELECT order_id, known, b, p, coalesce(p, 0) - coalesce(b, 0) AS d FROM o FULL JOIN l USING (order_id) FULL JOIN p USING (order_id))
+SELECT order_id, CAST(coalesce(b, 0) AS DOUBLE) AS billed, CAST(coalesce(p, 0) AS DOUBLE) AS paid, CAST(d AS DOUBLE) AS difference,
+       CASE WHEN known IS NULL THEN 'unknown_order' WHEN p IS NULL THEN 'no_payment' WHEN b IS NULL THEN 'no_lines'
+            WHEN abs(d) <= {BALANCE_TOLERANCE} THEN 'balanced' WHEN d < 0 THEN 'underpaid' ELSE 'overpaid' END AS outcome
+FROM j
+"""
+
+#: Which seller states sell to which buyer states, asked of the published silver tables.
+SALES_BETWEEN_STATES_QUESTION = """
+SELECT s.seller_state, c.customer_state, count(DISTINCT l.order_id) AS orders, count(*) AS lines,
+       CAST(sum(CAST(l.price AS DECIMAL(18, 6))) AS DOUBLE) AS revenue
+FROM (SELECT DISTINCT order_id, order_item_id, seller_id, price FROM silver.order_lines) l
+JOIN (SELECT DISTINCT order_id, customer_id FROM silver.shop_orders) o ON l.order_id = o.order_id
+JOIN silver.shop_sellers s ON l.seller_id = s.seller_id
+LEFT JOIN silver.shop_customers c ON o.customer_id = c.customer_id
+GROUP BY s.seller_state, c.customer_state
+"""
+SALES_BETWEEN_STATES_SQL = duck.with_views(
+    SALES_BETWEEN_STATES_QUESTION.replace("silver.", "silver_"),
+    silver_order_lines="SELECT * FROM order_lines",
+    silver_shop_orders=duck.SILVER_ORDERS,
+    silver_shop_sellers=duck.SILVER_SELLERS,
+    silver_shop_customers="SELECT * FROM shop_customers",
+)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import geo, models, profiling, quality, reports, rfv, sales, versions
+from shoplake.operators import channels, geo, holidays, mart, models, profiling, quality, reports, rfv, sales, versions
 from shoplake.operators import orders as om
 from shoplake.plans import pipelines
 from shoplake.sources.files import read_table_files
@@ -427,9 +427,73 @@ def order_timeline_validation(spark, data_dir):
     return wh.write("quarantine", "order_timelines", bad).select("order_id", "failed_rules")
 
 
+# --- marts across tables ------------------------------------------------------------------------
+
+
+def silver_order_holidays(spark, data_dir):
+    """Holidays of each order's purchase date and the days left to the next; written as silver.order_holidays."""
+    df = holidays.order_holidays(*tables(spark, data_dir, "shop_orders", "holidays"))
+    return warehouse(spark, "order-holidays").write("silver", "order_holidays", df)
+
+
+def holiday_purchase_pattern(spark, data_dir):
+    """Orders per day by the number of days to the next holiday."""
+    return holidays.purchases_before_holidays(*tables(spark, data_dir, "shop_orders", "holidays"))
+
+
+def order_payment_reconciliation(spark, data_dir):
+    """What each order was billed against what was paid for it."""
+    return reports.payment_reconciliation(*tables(spark, data_dir, "shop_orders", "order_lines", "order_payments"))
+
+
+def sales_star_schema(spark, data_dir):
+    """Write the sales facts and their four dimensions to gold; returns the stored facts joined to the dimensions."""
+    lines, orders = tables(spark, data_dir, "order_lines", "shop_orders")
+    members = tables(spark, data_dir, "shop_customers", "shop_sellers", "shop_products", "category_names")
+    wh = warehouse(spark, "sales-star")
+    dimensions = {name: wh.write("gold", name, df) for name, df in mart.sales_dimensions(orders, *members).items()}
+    facts = wh.write("gold", "fact_order_lines", mart.sales_facts(lines, orders, dimensions))
+    return mart.sales_by_dimension(facts, dimensions)
+
+
+def sql_layer_report(spark, data_dir, question=reports.SALES_BETWEEN_STATES_QUESTION):
+    """Publish four silver tables and answer ``question``, SQL text that names them as ``silver.<table>``."""
+    lines, orders, customers, sellers = tables(spark, data_dir, "order_lines", "shop_orders", "shop_customers", "shop_sellers")
+    wh = warehouse(spark, "sql-report")
+    wh.write("silver", "order_lines", lines)
+    wh.write("silver", "shop_orders", om.silver_orders(orders))
+    wh.write("silver", "shop_customers", customers)
+    wh.write("silver", "shop_sellers", om.silver_sellers(sellers))
+    return spark.sql(question)
+
+
+def rfv_tier_changes(spark, data_dir):
+    """How buyers move between tiers from one quarter's end to the next."""
+    o, p, c = tables(spark, data_dir, "shop_orders", "order_payments", "shop_customers")
+    snapshots = warehouse(spark, "tier-changes").write("silver", "quarterly_rfv", rfv.quarterly_metrics(o, p, c))
+    return rfv.tier_changes(snapshots)
+
+
+def all_channel_daily_sales(spark, data_dir):
+    """Daily sales of marketplace and stores without gaps; written as gold.all_channel_daily_sales."""
+    df = channels.daily_sales(*tables(spark, data_dir, "shop_orders", "order_payments", "store_invoices"))
+    return warehouse(spark, "daily-sales").write("gold", "all_channel_daily_sales", df)
+
+
+def seller_city_repair(spark, data_dir):
+    """One clean city per seller, from its own text or its postal prefix."""
+    return geo.repaired_seller_cities(*tables(spark, data_dir, "shop_sellers", "geo_points"))
+
+
 # --- order versions -----------------------------------------------------------------------------
 
 
+def order_state_history(spark, data_dir):
+    """Every state of each order with the time it was valid; written as silver.order_history."""
+    df = versions.state_history(*tables(spark, data_dir, "shop_orders", "order_updates"))
+    return warehouse(spark, "order-history").write("silver", "order_history", df)
+
+
 def latest_order_versions(spark, data_dir):
     """The most recent extract of each order."""
     return versions.latest_versions(table(spark, data_dir, "order_updates"))

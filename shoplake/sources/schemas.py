@@ -7,6 +7,7 @@ postal codes, so every reader takes one of these schemas instead.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     IntegerType,
     StringType,
@@ -96,6 +97,7 @@ SCHEMAS: dict[str, StructType] = {
         ("product_category_name_english", S),
     ),
     "order_updates": _schema(*ORDER_COLUMNS, ("extracted_at", TS)),
+    "holidays": _schema(("holiday_date", DateType()), ("holiday_name", S)),
     "store_invoices": _schema(
         ("invoice_id", S),
         ("branch", S),
