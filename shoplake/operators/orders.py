@@ -9,7 +9,7 @@ key instead of one row per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.calendar import (
@@ -164,9 +164,16 @@ def gold_customer_orders(
 GOLD_CUSTOMER_ORDERS_SQL = duck.GOLD_CUSTOMER_ORDERS
 
 
-def orders_per_customer(customer_orders: DataFrame) -> DataFrame:
-    """Per buyer: wide-table rows with an order id, and whether that is more than one."""
-    counts = customer_orders.groupBy("customer_unique_id").agg(F.count("order_id").alias("total_orders"))
+def _order_count(distinct_orders: bool) -> Column:
+    return F.count_distinct("order_id") if distinct_orders else F.count("order_id")
+
+
+def orders_per_customer(customer_orders: DataFrame, distinct_orders: bool = False) -> DataFrame:
+    """Per buyer: wide-table rows with an order id, and whether that is more than one.
+
+    An order with two reviews has two such rows; with ``distinct_orders`` it counts once.
+    """
+    counts = customer_orders.groupBy("customer_unique_id").agg(_order_count(distinct_orders).alias("total_orders"))
     return counts.withColumn("multiple_order", repeat_customer_flag(F.col("total_orders")))
 
 
@@ -177,11 +184,11 @@ FROM co GROUP BY customer_unique_id""",
 )
 
 
-def orders_by_month(gold: DataFrame) -> DataFrame:
-    """Wide-table rows per purchase year and month, sorted by time."""
+def orders_by_month(gold: DataFrame, distinct_orders: bool = False) -> DataFrame:
+    """Wide-table rows, or distinct orders, per purchase year and month, sorted by time."""
     return (
         gold.groupBy("order_purchase_year", "order_purchase_month")
-        .agg(F.count("order_id").alias("total_orders_by_month_year"))
+        .agg(_order_count(distinct_orders).alias("total_orders_by_month_year"))
         .orderBy("order_purchase_year", "order_purchase_month")
     )
 

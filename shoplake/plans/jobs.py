@@ -393,7 +393,8 @@ def delivery_days_regression(spark, data_dir):
 
 def rfv_kmeans_segments(spark, data_dir):
     """k-means clusters of buyers on standardized recency, frequency and value."""
-    return models.rfv_clusters(_metrics(spark, data_dir))
+    stored = warehouse(spark, "rfv-clusters").write("silver", "rfv_metrics", _metrics(spark, data_dir))
+    return models.rfv_clusters(stored)
 
 
 # --- quality checks with quarantine tables ------------------------------------------------------

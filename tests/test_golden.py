@@ -215,3 +215,18 @@ def test_no_line_through_points_without_spread(spark, constant):
     row = reports.dispatch_vs_delivery(orders).first()
     assert row.n == 28 and row.correlation is None
     assert (row.slope is None) == (row.intercept is None) == (constant == "x")
+
+
+def test_distinct_orders_and_earlier_anchor(spark):
+    """One buyer with one order that has two reviews and two payments, and a later order of another buyer."""
+    wide = spark.createDataFrame([("b1", "o1"), ("b1", "o1"), ("b2", "o2")], "customer_unique_id string, order_id string")
+    assert {tuple(r) for r in om.orders_per_customer(wide).collect()} == {("b1", 2, True), ("b2", 1, False)}
+    assert {tuple(r) for r in om.orders_per_customer(wide, distinct_orders=True).collect()} == {("b1", 1, False), ("b2", 1, False)}
+
+    utc = dt.timezone.utc
+    bought = [("o1", "c1", dt.datetime(2018, 1, 1, 12, tzinfo=utc)), ("o2", "c2", dt.datetime(2018, 3, 1, 12, tzinfo=utc))]
+    orders = spark.createDataFrame(bought, "order_id string, customer_id string, order_purchase_timestamp timestamp")
+    payments = spark.createDataFrame([("o1", 1.5), ("o1", 2.0), ("o2", 9.0)], "order_id string, payment_value double")
+    customers = spark.createDataFrame([("c1", "b1", "SP"), ("c2", "b2", "SP")], "customer_id string, customer_unique_id string, customer_state string")
+    found = rfv.rfv_metrics(orders, payments, customers, distinct_orders=True, as_of=dt.date(2018, 1, 31)).collect()
+    assert [tuple(r) for r in found] == [("b1", 30, 1, 3.5)]
