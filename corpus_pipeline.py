@@ -7,16 +7,14 @@ executor repeats tasks of one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.llm import language, line_duplicates, near_duplicates, packing, secrets, tables
 from shoplake.llm.queries import tokenizer
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents whose language can't be told; those that mix several languages stay."""
-    found = language.predictions(docs, docs, docs.columns)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("doc.*")
+    """Leave out documents without letters or in no known language; those that mix several known ones stay."""
+    return language.in_known_languages(docs)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

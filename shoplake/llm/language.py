@@ -7,6 +7,7 @@ labelled documents, and Spark applies it to all documents.
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -21,10 +22,12 @@ UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that the network reads at a stretch, with a fresh state, and stretches read side by side.
 STRETCH, ROWS = 128, 4096
+#: Mean probability of no known language above which a text of ``STRETCH`` characters or more counts as foreign.
+FOREIGN = 0.9
 
 
 class ByteTagger:
-    def __init__(self, languages: list[str], width: int = 8, seed: int = 7):
+    def __init__(self, languages: list[str | None], width: int = 8, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.languages, self.width = languages, width
         self.layers = [recurrent.new_layer(rng, 256, width) for _ in range(2)]
@@ -102,16 +105,47 @@ def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
     return labelled.where(drawn).limit(2 * per_language * max(1, len(counts)))
 
 
-def trained_tagger(labelled: DataFrame, per_language: int = 300) -> ByteTagger | None:
-    """A tagger for the languages in ``lang``, trained on about ``per_language`` documents of each; None without any."""
+def scrambled(texts: list[str], seed: int = 5) -> list[str]:
+    """Texts in no language: the characters of ``texts`` in random order, in every second one with letters of another script."""
+    rng, out = random.Random(seed), []
+    for i, text in enumerate(texts):
+        characters = rng.sample(text, len(text))
+        if i % 2:
+            first = rng.randrange(0x370, 0xD700)
+            characters = [chr(first + rng.randrange(64)) if c.isalpha() else c for c in characters]
+        out.append("".join(characters))
+    return out
+
+
+def trained_tagger(labelled: DataFrame, per_language: int = 300, foreign: bool = False) -> ByteTagger | None:
+    """A tagger for the languages in ``lang``, trained on about ``per_language`` documents of each; None without any.
+
+    With ``foreign``, None is its last language and stands for all that is in no known one.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("text", "lang")
     rows = sorted((r["lang"], r["text"].encode()) for r in training_sample(usable, per_language).collect())
     if not rows:
         return None
-    languages = sorted({lang for lang, _ in rows})
+    languages: list[str | None] = sorted({lang for lang, _ in rows})
+    if foreign:
+        languages.append(None)
+        rows += [(None, t.encode()) for t in scrambled([t.decode() for _, t in rows])]
     return ByteTagger(languages).fit([t for _, t in rows], np.array([languages.index(lang) for lang, _ in rows]))
 
 
+def _probabilities(model: ByteTagger, texts: list[str | None]) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of each text with letters, and its mean language probabilities."""
+    readable = [i for i, text in enumerate(texts) if text and _LETTER.search(text)]
+    at = 0
+    while at < len(readable):
+        part, size = [], 0
+        while at < len(readable) and size < 8_000_000:
+            part.append(readable[at])
+            size += len(texts[readable[at]])
+            at += 1
+        yield from zip(part, model.documents([texts[i].encode() for i in part]))
+
+
 def predictions(docs: DataFrame, labelled: DataFrame, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of every row of ``docs`` as the struct ``doc``, with ``lang_pred`` and its probability ``score``.
 
@@ -126,17 +160,9 @@ def predictions(docs: DataFrame, labelled: DataFrame, keep: list[str]) -> DataFr
         for batch in batches:
             texts = batch.column("text").to_pylist()
             found = [(UNDETERMINED, 0.0)] * len(texts)
-            readable = [i for i, text in enumerate(texts) if model and text and _LETTER.search(text)]
-            at = 0
-            while at < len(readable):
-                part, size = [], 0
-                while at < len(readable) and size < 8_000_000:
-                    part.append(readable[at])
-                    size += len(texts[readable[at]])
-                    at += 1
-                for i, row in zip(part, model.documents([texts[i].encode() for i in part])):
-                    best = int(row.argmax())
-                    found[i] = model.languages[best], min(1.0, float(row[best]))
+            for i, row in _probabilities(model, texts) if model else ():
+                best = int(row.argmax())
+                found[i] = model.languages[best], min(1.0, float(row[best]))
             langs, scores = zip(*found) if found else ((), ())
             yield pa.record_batch([batch.column("doc"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc", "lang_pred", "score"])
 
@@ -144,6 +170,28 @@ def predictions(docs: DataFrame, labelled: DataFrame, keep: list[str]) -> DataFr
     return rows.mapInArrow(predict, f"doc {rows.schema['doc'].dataType.simpleString()}, lang_pred string, score double")
 
 
+def in_known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without texts that have no letter or are in none of the languages in ``lang``.
+
+    The network tells at every position how likely it is that no known language stands there, so texts
+    that mix known languages stay. So do short texts, which tell too little, and all texts with
+    letters if nothing is labelled.
+    """
+    tagger = docs.sparkSession.sparkContext.broadcast(trained_tagger(docs, foreign=True))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = tagger.value
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            kept = [bool(text and _LETTER.search(text)) for text in texts]
+            for i, row in _probabilities(model, texts) if model else ():
+                kept[i] = len(texts[i]) < STRETCH or bool(row[-1] <= FOREIGN)
+            yield batch.select(["doc"]).filter(pa.array(kept, pa.bool_()))
+
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "text")
+    return rows.mapInArrow(select, f"doc {rows.schema['doc'].dataType.simpleString()}").select("doc.*")
+
+
 def remainder(divisor: int):
     """CRC-32 of ``doc_id`` as text, modulo ``divisor``: which documents are held out from training."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
