@@ -18,7 +18,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that an earlier document or line has, and documents that have no full line left."""
+    """Remove lines that an earlier document or line has, and documents that have no other line."""
     return line_duplicates.without_repeated_lines(docs, drop_spent=True)
 
 

@@ -102,7 +102,7 @@ def without_repeated_lines(docs: DataFrame, drop_spent: bool = False) -> DataFra
     goes too. Words are what stands between spaces, and lines of fewer than ``LEAST_WORDS`` words
     stay. Every row and column stays: ``text`` loses lines, ``n_chars`` follows it
     where the column exists, and a text left without lines is empty. With ``drop_spent``, documents go
-    whose lines were removed down to short ones. Null texts stay null. Rows that repeat both ``doc_id``
+    that lost lines and have none left but empty ones. Null texts stay null. Rows that repeat both ``doc_id``
     and ``text`` count as one and keep the same lines; rows without ``doc_id`` come first.
     """
     keyed = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -120,7 +120,7 @@ def without_repeated_lines(docs: DataFrame, drop_spent: bool = False) -> DataFra
     rows = keyed.drop("text").join(gone, same, "left")
     left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     if drop_spent:
-        rows = rows.where(F.col("gone").isNull() | F.exists(F.split(left, "\n"), lambda line: F.size(F.split(line, " ")) >= LEAST_WORDS))
+        rows = rows.where(F.col("gone").isNull() | (F.translate(left, "\n", "") != ""))
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(left)
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
     return rows.select(*(columns.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
