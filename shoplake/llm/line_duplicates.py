@@ -3,7 +3,7 @@
 Lines that differ by one word inserted, removed or replaced share a variant: the line with that word
 deleted. Every line emits the hashes of its variants, equal hashes are joined, and each match is
 verified on the words. Only lines that share their first or last half with another one can match, so
-only these emit variants. Everything is built from DataFrame functions.
+only these emit variants. Exact repeats are found by the hash of the whole line, however short it is. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.tables import stored
 
-#: Shorter lines are left as they are: one changed word would be more than a fifth of them.
+#: Shorter lines go as exact repeats only: one changed word would be more than a fifth of them.
 LEAST_WORDS = 5
 
 _SAME_TEXT = ["doc_id", "text_key"]
@@ -24,17 +24,18 @@ def _xor(a: Column, b: Column) -> Column:
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Where each line of ``LEAST_WORDS`` words or more is (``place``), its hash ``line`` and those of its ``halves``.
+    """Where each line that isn't empty is (``place``), its hash ``line`` and those of its ``halves``.
 
     A line of n words has the hashes of its first and last n // 2 words, and of (n - 1) // 2 for matches
-    with a line one word shorter.
+    with a line one word shorter. Lines of fewer than ``LEAST_WORDS`` words have none.
     """
-    lines = texts.select(*_SAME_TEXT, F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    lines = texts.select(*_SAME_TEXT, F.posexplode(F.split("text", "\n")).alias("number", "text")).where("text <> ''")
     words = lines.select(*_SAME_TEXT, "number", F.split("text", " ").alias("words")).withColumn("n", F.size("words"))
     half = lambda n: [F.xxhash64(F.lit(0), F.slice("words", 1, n)), F.xxhash64(F.lit(1), F.slice("words", F.col("n") - n + 1, n))]
     halves = F.array(*half(F.floor(F.col("n") / 2).cast("int")), *half(F.floor((F.col("n") - 1) / 2).cast("int")))
     place = F.struct(*_SAME_TEXT, "number").alias("place")
-    return words.where(F.col("n") >= LEAST_WORDS).select(place, F.xxhash64("words").alias("line"), F.array_distinct(halves).alias("halves"))
+    halves = F.when(F.col("n") >= LEAST_WORDS, F.array_distinct(halves)).otherwise(F.array().cast("array<bigint>"))
+    return words.select(place, F.xxhash64("words").alias("line"), halves.alias("halves"))
 
 
 def _variants(suspects: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def without_repeated_lines(docs: DataFrame, drop_spent: bool = False) -> DataFra
 
     Earlier means a smaller ``doc_id``, then a smaller line number. A line goes even if the earlier one
     goes too. Words are what stands between spaces, and lines of fewer than ``LEAST_WORDS`` words
-    stay. Every row and column stays: ``text`` loses lines, ``n_chars`` follows it
+    go only if they repeat an earlier one exactly. Empty lines stay. Every row and column stays: ``text`` loses lines, ``n_chars`` follows it
     where the column exists, and a text left without lines is empty. With ``drop_spent``, documents go
     that lost lines and have none left but empty ones. Null texts stay null. Rows that repeat both ``doc_id``
     and ``text`` count as one and keep the same lines; rows without ``doc_id`` come first.
