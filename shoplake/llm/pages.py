@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +27,9 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements whose content is not markup; it runs to their own end tag.
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
 #: Elements that hold no part of an article.
-DROPPED = RAW | frozenset("head nav footer aside form button select svg canvas object audio video dialog menu".split())
+DROPPED = RAW | frozenset("head button select svg canvas object audio video".split())
+#: Elements that surround an article, and hold a part of it only if it is in there as a whole.
+SURROUNDING = frozenset("nav footer aside dialog menu".split())
 #: Elements that run on within a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -44,11 +47,15 @@ BOILERPLATE = frozenset(
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_boilerplate(tag: str, attributes: str, depth_in_article: int) -> bool:
-    if tag in DROPPED or (tag == "header" and not depth_in_article) or (attributes and _HIDDEN.search(attributes)):
+def _is_boilerplate(tag: str, attributes: str) -> bool:
+    if tag == "form" or (attributes and _HIDDEN.search(attributes)):
         return True
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
+    return _has_boilerplate_name(attributes)
+
+
+def _has_boilerplate_name(attributes: str) -> bool:
     names = " ".join(a or b or c for a, b, c in _CLASS.findall(attributes))
     return any(w.lower() in BOILERPLATE for w in _WORDS.findall(names))
 
@@ -59,12 +66,41 @@ def _step(tag: str, attributes: str) -> str:
     return f"{tag}.{re.sub(r'[0-9]+', '0', match[1])}" if match else tag
 
 
+@dataclass
+class _Suspect:
+    """An element that looks like boilerplate, or the page itself, with the unlinked prose of which it is the innermost one."""
+
+    above: int
+    surrounding: bool = False
+    own: int = 0
+    spared: bool = False
+
+
+def _spare(suspects: list[_Suspect]) -> None:
+    """Mark the suspects that hold the article: what is spared in them, or most of the page's prose and more than is around them."""
+    inside = [s.own for s in suspects]
+    for i in range(len(suspects) - 1, 0, -1):
+        if not suspects[i].surrounding:
+            inside[suspects[i].above] += inside[i]
+    for i in range(len(suspects) - 1, 0, -1):
+        suspect, above = suspects[i], suspects[suspects[i].above]
+        suspect.spared |= not suspect.surrounding and 2 * inside[i] > inside[0] and suspect.own > above.own
+        above.spared |= suspect.spared
+    suspects[0].spared = True
+
+
 def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
     """The page's text blocks in order: text, paths of the containers around it, characters in links.
 
-    Blocks outside any container and blocks in surrounding matter are left out.
+    Blocks outside any container and blocks in surrounding matter are left out. An
+    element that looks like it but holds the article, as a wrapper or a form around the whole page
+    does, loses only the boilerplate inside it.
     """
     out: list[tuple[str, tuple[str, ...], int]] = []
+    suspects = [_Suspect(0)]
+    within: list[int] = [0]  # the innermost suspect, of the page and each open element
+    owners: list[int] = []  # of each block
+    found_articles: list[list[int]] = []  # innermost suspect and prose of each outermost article
     open_tags: list[str] = []
     steps: list[str] = []
     paths: list[str] = []  # of each open element, empty if it is no container
@@ -76,6 +112,11 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
             out.append((words, tuple(filter(None, paths)), linked))
+            owners.append(within[-1])
+            prose = max(0, len(words) - 2 * linked)
+            suspects[within[-1]].own += prose
+            if articles and found_articles and found_articles[-1][0] == within[-1]:
+                found_articles[-1][1] += prose
         text.clear()
         linked = 0
 
@@ -89,6 +130,7 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
         articles -= tag in ("article", "main")
         steps.pop()
         paths.pop()
+        within.pop()
 
     dropped_at = 0
     while at < len(page):
@@ -124,8 +166,17 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
                 close_element()  # a block ends the paragraph before it, and what is left open there
             if open_tags and open_tags[-1] in ENDS.get(tag, ()):
                 close_element()
-        if not dropped and _is_boilerplate(tag, attributes, articles):
-            dropped, dropped_at = 1, len(open_tags) + 1
+        inner = within[-1]
+        if not dropped:
+            surrounding = tag in SURROUNDING or (tag == "header" and not articles)
+            if tag in DROPPED or (tag in INLINE and _is_boilerplate(tag, attributes)):
+                dropped, dropped_at = 1, len(open_tags) + 1
+            elif surrounding or _is_boilerplate(tag, attributes):
+                suspects.append(_Suspect(inner, surrounding or suspects[inner].surrounding))
+                inner = len(suspects) - 1
+            elif tag in ("article", "main") and not articles and not _has_boilerplate_name(attributes):
+                found_articles.append([inner, 0])
+        within.append(inner)
         open_tags.append(tag)
         steps.append(_step(tag, attributes))
         paths.append("/".join(steps) if tag in CONTAINERS and not dropped else "")
@@ -139,7 +190,11 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
         close_element()
     if not dropped:
         close_block()
-    return out
+    if found_articles:
+        longest, prose = max(found_articles, key=lambda a: a[1])
+        suspects[longest].spared |= prose > (suspects[0].own if suspects[longest].surrounding else 0)
+    _spare(suspects)
+    return [block for block, owner in zip(out, owners) if suspects[owner].spared]
 
 
 def container_scores(found: list[tuple[str, tuple[str, ...], int]]) -> dict[str, float]:
