@@ -36,6 +36,8 @@ INLINE = frozenset(
 )
 #: Elements that may be the container of an article.
 CONTAINERS = frozenset("article main section div td body".split())
+#: Path of the page itself, which holds the text of pages without any other container.
+ROOT = "/"
 #: Start tags that end an open element of the given kinds.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 #: Words in a class, id or role that mark what surrounds an article.
@@ -92,7 +94,7 @@ def _spare(suspects: list[_Suspect]) -> None:
 def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
     """The page's text blocks in order: text, paths of the containers around it, characters in links.
 
-    Blocks outside any container and blocks in surrounding matter are left out. An
+    The page itself is the outermost container, ``ROOT``. Blocks in surrounding matter are left out. An
     element that looks like it but holds the article, as a wrapper or a form around the whole page
     does, loses only the boilerplate inside it.
     """
@@ -111,7 +113,7 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
         nonlocal linked
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            out.append((words, tuple(filter(None, paths)), linked))
+            out.append((words, (ROOT, *filter(None, paths)), linked))
             owners.append(within[-1])
             prose = max(0, len(words) - 2 * linked)
             suspects[within[-1]].own += prose
