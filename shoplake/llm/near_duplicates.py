@@ -5,7 +5,7 @@ set follows the smallest of its shingles under that node's random order, so that
 stay together. Nodes that have become small are compared exhaustively, on full sets. In a large node all
 sets are first compared with a few pivots. Most sets of a group of copies are then known to belong
 together, and only the sets outside the node's main component matter: few of them are compared with the whole node
-in blocks, many branch further. At the last level all of them are compared so, and nothing is left out.
+in blocks, many branch further. At the last level all of them are compared so, in blocks themselves, and nothing is left out.
 
 A pair at the threshold similarity s shares a first node with probability s in each tree, so ``TREES``
 trees miss it with probability (1 - s) ** TREES, about 3 in a million at 0.8. Deeper levels branch twice.
@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -155,8 +155,8 @@ def _small_node_links(members: DataFrame, sets: DataFrame, percent: int) -> Data
 def _compared_with(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
     """Links that connect every member of each node with all pivots that it is similar to.
 
-    Both have ``node``, ``block``, ``set_key`` and ``shingles``. A task holds the pivots of one block while
-    its members pass by. A member that links several pivots needs one link itself; the pivots are then
+    Both have ``node``, ``block``, ``part``, ``set_key`` and ``shingles``. A task holds one part of the pivots while
+    one block of members passes by. A member that links several pivots needs one link itself; the pivots are then
     linked with each other once.
     """
 
@@ -165,8 +165,8 @@ def _compared_with(members: DataFrame, pivots: DataFrame, percent: int) -> DataF
         for batch in batches:
             links = []
             for row in batch.to_pylist():
-                if (row["node"], row["block"]) != at:
-                    at, keys, held, groups = (row["node"], row["block"]), [], [], _Groups(0)
+                if (row["node"], row["block"], row["part"]) != at:
+                    at, keys, held, groups = (row["node"], row["block"], row["part"]), [], [], _Groups(0)
                 own, key = np.frombuffer(row["shingles"], np.uint64), row["set_key"]
                 if row["pivot"]:
                     groups.above.append(len(keys))
@@ -185,7 +185,7 @@ def _compared_with(members: DataFrame, pivots: DataFrame, percent: int) -> DataF
                 yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     rows = pivots.withColumn("pivot", F.lit(True)).unionByName(members.withColumn("pivot", F.lit(False)))
-    dealt = rows.repartition("node", "block").sortWithinPartitions("node", "block", F.desc("pivot"))
+    dealt = rows.repartition("node", "block", "part").sortWithinPartitions("node", "block", "part", F.desc("pivot"))
     return dealt.mapInArrow(compare, "a long, b long")
 
 
@@ -223,12 +223,12 @@ def similar_sets(docs: DataFrame, sketched: DataFrame, size: int, percent: int)
         members = stored(nodes.join(large, "node"), "large-nodes")
         by_chance = W.partitionBy("node").orderBy(F.xxhash64("set_key", "node"), "set_key")
         pivots = members.withColumn("place", F.row_number().over(by_chance)).where(F.col("place") <= PIVOTS)
-        links.append(_against(members, pivots, sets, percent))
+        links.append(_against(members, pivots, F.lit(PIVOTS), sets, percent))
         still = stored(_open_members(members.drop("open"), components(_all(links))), "open-sets")
         # A few open sets are pivots for their whole node; many branch further.
         few = F.lit(True) if depth == LEVELS else F.col("n_open") <= SMALL
         rest = still.where(few)
-        links.append(_against(rest, rest.where("open"), sets, percent))
+        links.append(_against(rest, rest.where("open"), F.col("n_open"), sets, percent))
         many = still.where(~few)
         if many.isEmpty():
             break
@@ -253,12 +253,24 @@ def _open_members(members: DataFrame, reached: DataFrame) -> DataFrame:
     return known.join(main.where("n_open > 0"), "node").withColumn("open", F.col("component") != F.col("main")).drop("component", "main")
 
 
-def _against(members: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``_compared_with`` for members and pivots without their sets; members are dealt to blocks, and each block gets all pivots."""
-    block = F.pmod(F.xxhash64("set_key", "node"), F.ceil(F.col("n") / BLOCK))
-    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / BLOCK) - 1))
-    columns = ["node", "block", "set_key", "shingles"]
-    dealt, held = (rows.select("node", "set_key", of.alias("block")).join(sets, "set_key").select(*columns) for rows, of in ((members, block), (pivots, blocks)))
+def _dealt(members: DataFrame, pivots: DataFrame, n_pivots: Column) -> tuple[DataFrame, DataFrame]:
+    """Members in blocks and pivots in parts of about ``BLOCK`` sets, each copied so that every block meets every part.
+
+    Both come with ``node``, ``set_key``, ``block`` and ``part``; ``n_pivots`` is the number of pivots in a node.
+    """
+    one = lambda n: F.pmod(F.xxhash64("set_key", "node"), F.ceil(n / BLOCK))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / BLOCK) - 1))
+    n = F.col("n")
+    return (
+        members.select("node", "set_key", one(n).alias("block"), every(n_pivots).alias("part")),
+        pivots.select("node", "set_key", every(n).alias("block"), one(n_pivots).alias("part")),
+    )
+
+
+def _against(members: DataFrame, pivots: DataFrame, n_pivots: Column, sets: DataFrame, percent: int) -> DataFrame:
+    """``_compared_with`` for members and pivots without their sets."""
+    columns = ["node", "block", "part", "set_key", "shingles"]
+    dealt, held = (rows.join(sets, "set_key").select(*columns) for rows in _dealt(members, pivots, n_pivots))
     return stored(_compared_with(dealt, held, percent), "links")
 
 
