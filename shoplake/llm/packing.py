@@ -63,12 +63,14 @@ class BinCompletion:
     ``counts`` has the number of pieces of each length. The search follows the fillings of least
     waste first, and fills as many sequences alike as the counts allow. It gives up a branch once
     the waste so far rules out fewer sequences than the best packing known, and stops when that
-    meets the bound of total length over capacity, or after ``max_steps`` fillings.
+    meets the bound of total length over capacity, or after ``max_steps`` fillings. A complete packing
+    takes about one filling per distinct length, so at least ``packings`` times their number are tried.
     """
 
     counts: dict[int, int]
     capacity: int
     max_steps: int = 2_000
+    packings: int = 4
     branches: int = 3
     best: list[Filling] = field(default_factory=list)
 
@@ -82,6 +84,7 @@ class BinCompletion:
         self.used = sum(n for _, n in self.best)
         self.total = total
         self.steps = 0
+        self.max_steps = max(self.max_steps, self.packings * len(self.counts))
         self._search(left)
         return self.best
 
