@@ -16,6 +16,7 @@ from shoplake.llm import (
     nearest,
     packing,
     pages,
+    passages,
     secrets,
     tables,
     top_scores,
@@ -67,3 +68,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_duplicates.without_repeated_lines(tables.documents(spark, data_dir))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return passages.removed_passages(tables.documents(spark, data_dir))

@@ -1,6 +1,6 @@
 """Words of many texts as 64-bit hashes, computed on their bytes at once.
 
-Words are what stands between ASCII white space, with A-Z in lower case.
+Words are what stands between ASCII white space, with A-Z in lower case unless asked otherwise.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ import numpy as np
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[*range(9, 14), 32]] = True
-#: A random number for each byte, the same for either case of A-Z.
-_BYTES = np.random.default_rng(2024).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_BYTES[65:91] = _BYTES[97:123]
+#: A random number for each byte; in the second table it is the same for either case of A-Z.
+_EXACT = np.random.default_rng(2024).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_FOLDED = np.r_[_EXACT[:65], _EXACT[97:123], _EXACT[91:]]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes that are hashed at once.
 _BLOCK = 2_000_000
@@ -24,8 +24,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: list[str], fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The hashes (uint64) of all words of ``texts`` in order, and how many each text has."""
+    of_bytes = _FOLDED if fold_case else _EXACT
     encoded = [t.encode() for t in texts]
     data = np.frombuffer(b"\n".join(encoded) + b"\n", np.uint8)
     space = _SPACES[data]
@@ -39,7 +40,7 @@ def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.diff(np.r_[starts[at:to], last])  # with the space that follows each word
         place = np.arange(last - first) - np.repeat(starts[at:to] - first, lengths)
         powers = np.cumprod(np.full(int(lengths.max()), _STEP))
-        values = _BYTES[data[first:last]]
+        values = of_bytes[data[first:last]]
         values *= powers[place]
         values[space[first:last]] = 0
         hashes[at:to] = np.add.reduceat(values, starts[at:to] - first)
