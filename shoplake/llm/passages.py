@@ -106,7 +106,7 @@ def _batch(*columns: np.ndarray) -> pa.RecordBatch:
 
 def _reread(docs: DataFrame, wanted: DataFrame, schema: str, read: Callable) -> DataFrame:
     """``read(doc_id, text_key, words, rows)`` for every document with rows in ``wanted``; yields record batches."""
-    lists = wanted.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*_PLACE, "name", "content")).alias("rows"))
+    lists = stored(wanted.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*_PLACE, "name")).alias("rows")), "stretch-lists")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,21 +181,25 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, crowd: int = CROWD, sh
     """Words of ``docs`` (``doc_id``, ``text_key``, ``text``) in windows that a smaller ``doc_id`` also has: ``start`` to ``end``, exclusive."""
     level, spans = stored(stretches(docs, window), "stretches"), []
     while True:
-        contents = level.groupBy("name", "content").agg(
-            F.min(F.struct("doc_id", "text_key", *_PLACE)).alias("holder"), F.count("*").alias("copies"), F.max("doc_id").alias("last")
+        contents = stored(
+            level.groupBy("name", "content").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("copies")),
+            "stretch-contents",
+        )
+        names = contents.groupBy("name").agg(
+            F.count("*").alias("copies"), F.when(F.min("earliest") < F.max("earliest"), F.count("*")).otherwise(1).alias("variants"),
+            F.min("earliest").alias("from"), F.max("latest").alias("to"),
         )
-        contents = stored(contents, "stretch-contents")
         total = level.count()
-        copied = contents.where("last > holder.doc_id").select("name", "content", "copies", F.col("holder.doc_id").alias("earliest"))
-        later = _joined(level, copied, ["name", "content"], total).where("doc_id > earliest")
-        spans.append(later.select("doc_id", "text_key", F.col("first").alias("start"), (F.col("first") + F.col("windows") + window - 1).alias("end")))
-        names = contents.groupBy("name").agg(F.count("*").alias("copies"), F.min("holder.doc_id").alias("a"), F.max("holder.doc_id").alias("b"))
-        shared = stored(names.where("copies > 1 and a < b").select("name", "copies"), "shared-names")
-        firsts = stored(_joined(contents.select("name", "content", "holder.*"), shared, ["name"], total), "shared-stretches")
-        spans.append(_found_in_shards(docs, firsts.where(F.col("copies") <= crowd), window, shard_words))
-        crowded = firsts.where(F.col("copies") > crowd)
+        of_several = names.where("from < to").select("name", "copies", "variants")
+        relevant = _joined(contents.withColumnRenamed("copies", "stretches"), of_several, ["name"], total)
+        relevant = relevant.where("variants > 1 or latest > earliest").select("name", "content", "earliest", "variants", F.col("stretches").alias("copies"))
+        found = stored(_joined(level, relevant, ["name", "content"], total), "shared-stretches")
+        spans.append(found.where("doc_id > earliest").select("doc_id", "text_key", F.col("first").alias("start"), (F.col("first") + F.col("windows") + window - 1).alias("end")))
+        firsts = found.where("variants > 1 and doc_id = earliest").dropDuplicates(["name", "content"])
+        spans.append(_found_in_shards(docs, firsts.where(F.col("variants") <= crowd), window, shard_words))
+        crowded = firsts.where(F.col("variants") > crowd)
         if crowded.isEmpty():
-            return stored(_union(spans), "repeated-spans")
+            return _union(spans)
         level = stored(_halved(docs, crowded, window), "stretches")
 
 
@@ -217,7 +221,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, **limits: i
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     spans = repeated_spans(texts.where("doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long")), window, **limits)
-    lists = spans.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    lists = stored(spans.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "span-lists")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
