@@ -181,23 +181,18 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, crowd: int = CROWD, sh
     """Words of ``docs`` (``doc_id``, ``text_key``, ``text``) in windows that a smaller ``doc_id`` also has: ``start`` to ``end``, exclusive."""
     level, spans = stored(stretches(docs, window), "stretches"), []
     while True:
-        contents = stored(
-            level.groupBy("name", "content").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("copies")),
-            "stretch-contents",
-        )
-        names = contents.groupBy("name").agg(
-            F.count("*").alias("copies"), F.when(F.min("earliest") < F.max("earliest"), F.count("*")).otherwise(1).alias("variants"),
-            F.min("earliest").alias("from"), F.max("latest").alias("to"),
-        )
         total = level.count()
-        of_several = names.where("from < to").select("name", "copies", "variants")
-        relevant = _joined(contents.withColumnRenamed("copies", "stretches"), of_several, ["name"], total)
-        relevant = relevant.where("variants > 1 or latest > earliest").select("name", "content", "earliest", "variants", F.col("stretches").alias("copies"))
-        found = stored(_joined(level, relevant, ["name", "content"], total), "shared-stretches")
-        spans.append(found.where("doc_id > earliest").select("doc_id", "text_key", F.col("first").alias("start"), (F.col("first") + F.col("windows") + window - 1).alias("end")))
-        firsts = found.where("variants > 1 and doc_id = earliest").dropDuplicates(["name", "content"])
-        spans.append(_found_in_shards(docs, firsts.where(F.col("variants") <= crowd), window, shard_words))
-        crowded = firsts.where(F.col("variants") > crowd)
+        uses = level.groupBy("name").agg(F.count("*").alias("copies"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+        level = stored(_joined(level, uses.where("a < b").select("name", "copies"), ["name"], total).drop("copies"), "shared-stretches")
+        contents = level.groupBy("name", "content").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("copies"))
+        level = stored(_joined(level, contents, ["name", "content"], total).drop("copies"), "dated-stretches")
+        later = level.where("doc_id > earliest")
+        spans.append(later.select("doc_id", "text_key", F.col("first").alias("start"), (F.col("first") + F.col("windows") + window - 1).alias("end")))
+        firsts = level.where("doc_id = earliest").dropDuplicates(["name", "content"])
+        variants = firsts.groupBy("name").agg(F.count("*").alias("copies"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+        firsts = stored(_joined(firsts, variants.where("a < b").select("name", "copies"), ["name"], total), "differing-stretches")
+        spans.append(_found_in_shards(docs, firsts.where(F.col("copies") <= crowd), window, shard_words))
+        crowded = firsts.where(F.col("copies") > crowd)
         if crowded.isEmpty():
             return _union(spans)
         level = stored(_halved(docs, crowded, window), "stretches")
