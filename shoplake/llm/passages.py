@@ -117,7 +117,8 @@ def _reread(docs: DataFrame, wanted: DataFrame, schema: str, read: Callable) ->
                     found = rows[i].values.flatten()
                     yield read(ids[i].as_py(), keys[i].as_py(), own, np.stack([f.to_numpy() for f in found], 1))
 
-    return docs.join(lists, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "rows").mapInArrow(apply, schema)
+    # The lists grow with the corpus, so they are never sent to every executor.
+    return docs.join(lists.hint("merge"), ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "rows").mapInArrow(apply, schema)
 
 
 def _halved(docs: DataFrame, crowded: DataFrame, window: int) -> DataFrame:
@@ -233,7 +234,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, **limits: i
                 kept.append(b" ".join(left).decode())
             yield pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept)], ["doc_id", "n_words", "n_removed", "kept"])
 
-    found = texts.join(lists, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans")
+    found = texts.join(lists.hint("merge"), ["doc_id", "text_key"], "left").select("doc_id", "text", "spans")
     return found.mapInArrow(keep, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept string")
 
 
