@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.encoders import in_slices
 from shoplake.llm.fm_index import SequenceIndex
+from shoplake.llm.joins import joined
 from shoplake.llm.tables import stored
 from shoplake.llm.words import hashed_words, mixed
 
@@ -167,31 +168,20 @@ def _found_in_shards(docs: DataFrame, open_stretches: DataFrame, window: int, sh
     return dealt.groupBy("shard").applyInArrow(search, "doc_id long, text_key long, start long, end long")
 
 
-def _joined(rows: DataFrame, names: DataFrame, keys: list[str], total: int) -> DataFrame:
-    """``rows`` with the columns of ``names``, which has each key once and ``copies``, the number of its rows.
-
-    A key with over a thousandth of all ``total`` rows is joined without a shuffle; there are fewer than a thousand of them.
-    """
-    hot = F.col("copies") * 1000 > total
-    few = names.where(hot)
-    rest = rows.join(F.broadcast(few.select(*keys)), keys, "left_anti")
-    return rows.join(F.broadcast(few), keys).unionByName(rest.join(names.where(~hot), keys))
-
-
 def repeated_spans(docs: DataFrame, window: int = WINDOW, crowd: int = CROWD, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Words of ``docs`` (``doc_id``, ``text_key``, ``text``) in windows that a smaller ``doc_id`` also has: ``start`` to ``end``, exclusive."""
     level, spans = stored(stretches(docs, window), "stretches"), []
     while True:
         total = level.count()
         uses = level.groupBy("name").agg(F.count("*").alias("copies"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-        level = stored(_joined(level, uses.where("a < b").select("name", "copies"), ["name"], total).drop("copies"), "shared-stretches")
+        level = stored(joined(level, uses.where("a < b").select("name", "copies"), ["name"], total).drop("copies"), "shared-stretches")
         contents = level.groupBy("name", "content").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("copies"))
-        level = stored(_joined(level, contents, ["name", "content"], total).drop("copies"), "dated-stretches")
+        level = stored(joined(level, contents, ["name", "content"], total).drop("copies"), "dated-stretches")
         later = level.where("doc_id > earliest")
         spans.append(later.select("doc_id", "text_key", F.col("first").alias("start"), (F.col("first") + F.col("windows") + window - 1).alias("end")))
         firsts = level.where("doc_id = earliest").dropDuplicates(["name", "content"])
         variants = firsts.groupBy("name").agg(F.count("*").alias("copies"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-        firsts = stored(_joined(firsts, variants.where("a < b").select("name", "copies"), ["name"], total), "differing-stretches")
+        firsts = stored(joined(firsts, variants.where("a < b").select("name", "copies"), ["name"], total), "differing-stretches")
         spans.append(_found_in_shards(docs, firsts.where(F.col("copies") <= crowd), window, shard_words))
         crowded = firsts.where(F.col("copies") > crowd)
         if crowded.isEmpty():

@@ -29,3 +29,7 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
+
+
+def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
