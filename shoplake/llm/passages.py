@@ -15,7 +15,7 @@ window, so no shard grows with the number of documents that share a passage.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -105,49 +105,59 @@ def _batch(*columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(np.ascontiguousarray(a)) for a in arrays], _STRETCH.replace(" long", "").split(", "))
 
 
-def _reread(docs: DataFrame, wanted: DataFrame, schema: str, read: Callable) -> DataFrame:
-    """``read(doc_id, text_key, words, rows)`` for every document with rows in ``wanted``; yields record batches."""
-    lists = stored(wanted.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*_PLACE, "name")).alias("rows")), "stretch-lists")
+def _with_words(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
+    """The stretches ``wanted`` with the hashes of their ``words`` (binary), read from their documents."""
+    lists = stored(wanted.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*_PLACE, "name", "copies")).alias("rows")), "stretch-lists")
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys, rows = batch.column("doc_id"), batch.column("text_key"), batch.column("rows")
             for begin, texts in in_slices(batch.column("text").to_pylist()):
                 words, counts = hashed_words(texts, fold_case=False)
-                for i, own in enumerate(np.split(words, np.cumsum(counts)[:-1]), begin):
-                    found = rows[i].values.flatten()
-                    yield read(ids[i].as_py(), keys[i].as_py(), own, np.stack([f.to_numpy() for f in found], 1))
+                rows = batch.column("rows").slice(begin, len(texts))
+                n = rows.value_lengths().to_numpy()
+                found = rows.flatten()
+                start = np.repeat(np.cumsum(counts) - counts, n) + found.field("first").to_numpy()
+                end = start + found.field("windows").to_numpy() + window - 1
+                whose = pa.array(np.repeat(np.arange(begin, begin + len(texts)), n))
+                yield pa.record_batch(
+                    [batch.column("doc_id").take(whose), batch.column("text_key").take(whose), *found.flatten(), _pieces(words, start, end)], _HELD
+                )
 
     # The lists grow with the corpus, so they are never sent to every executor.
-    return docs.join(lists.hint("merge"), ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "rows").mapInArrow(apply, schema)
+    found = docs.join(lists.hint("merge"), ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "rows")
+    return found.mapInArrow(read, ", ".join(f"{c} long" for c in _HELD[:-1]) + ", words binary")
 
 
-def _halved(docs: DataFrame, crowded: DataFrame, window: int) -> DataFrame:
-    """Crowded stretches in halves, by where the named words stand in the window; each half under a longer name."""
+_HELD = ["doc_id", "text_key", *_PLACE, "name", "copies", "words"]
+
 
-    def halve(doc_id: int, text_key: int, words: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-        anchor, first, windows, low, high = rows[:, :5].T
-        middle = (low + high) // 2
-        halves = []
-        for least, most in ((low, middle), (middle + 1, high)):
-            start, end = np.maximum(first, anchor - most), np.minimum(first + windows - 1, anchor - least)
-            halves.append(np.stack([anchor, start, end - start + 1, least, most], 1)[(end >= start) & (least <= most)])
-        part = np.concatenate(halves)
-        names, contents = _named(_Sums(words), np.zeros(len(part), np.int64), part, window)
-        return _batch(np.full(len(part), doc_id), np.full(len(part), text_key), part, names, contents)
+def _pieces(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    return pa.array([words[a:b].tobytes() for a, b in zip(start, end)], pa.binary())
 
-    return _reread(docs, crowded, _STRETCH, halve)
 
+def _halved(crowded: DataFrame, window: int) -> DataFrame:
+    """Crowded stretches in halves, by where the named words stand in the window; each half under a longer name."""
+
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [np.frombuffer(t, np.uint64) for t in batch.column("words").to_pylist()]
+            if not texts:
+                continue
+            words, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+            anchor, first, windows, low, high = (batch.column(c).to_numpy() for c in _PLACE)
+            offset, middle, sums = np.cumsum(lengths) - lengths - first, (low + high) // 2, _Sums(words)
+            for least, most in ((low, middle), (middle + 1, high)):
+                start, end = np.maximum(first, anchor - most), np.minimum(first + windows - 1, anchor - least)
+                some = (end >= start) & (least <= most)
+                part, begin = np.stack([anchor, start, end - start + 1, least, most], 1)[some], (offset + start)[some]
+                found = _batch(*(batch.column(c).to_numpy()[some] for c in ("doc_id", "text_key")), part, *_named(sums, offset[some], part, window))
+                yield found.append_column("words", _pieces(words, begin, begin + part[:, 2] + window - 1))
 
-def _found_in_shards(docs: DataFrame, open_stretches: DataFrame, window: int, shard_words: int) -> DataFrame:
-    """Spans of words in ``open_stretches`` that repeat a window of a smaller ``doc_id``."""
+    return crowded.select(*_HELD).mapInArrow(halve, _STRETCH + ", words binary")
 
-    def words_of(doc_id: int, text_key: int, words: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-        first, last = rows[:, 1], rows[:, 1] + rows[:, 2] + window - 1
-        n = len(rows)
-        texts = pa.array([words[a:b].tobytes() for a, b in zip(first, last)], pa.binary())
-        columns = [np.full(n, doc_id), np.full(n, text_key), np.ascontiguousarray(first), np.ascontiguousarray(rows[:, 5])]
-        return pa.record_batch([*map(pa.array, columns), texts], ["doc_id", "text_key", "first", "name", "words"])
+
+def _found_in_shards(held: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """Spans of words in the stretches ``held`` that repeat a window of a smaller ``doc_id``."""
 
     def search(shard: pa.Table) -> pa.Table:
         texts = [np.frombuffer(t, np.uint64) for t in shard["words"].to_pylist()]
@@ -160,40 +170,37 @@ def _found_in_shards(docs: DataFrame, open_stretches: DataFrame, window: int, sh
         start = first[of] + begins - index.starts[of]
         return pa.table({"doc_id": ids[of], "text_key": keys[of], "start": start, "end": start + lasts - begins + window})
 
-    schema = "doc_id long, text_key long, first long, name long, words binary"
-    sequences = stored(_reread(docs, open_stretches, schema, words_of), "passage-words")
-    total = sequences.agg(F.sum(F.length("words"))).first()[0] or 0
-    shards = total // 8 // shard_words + 1
-    dealt = sequences.withColumn("shard", F.pmod(F.xxhash64("name"), F.lit(shards)))
+    total = held.agg(F.sum(F.length("words"))).first()[0] or 0
+    shard = F.pmod(F.xxhash64("name"), F.lit(total // 8 // shard_words + 1))
+    dealt = held.select("doc_id", "text_key", "first", "words", shard.alias("shard"))
     return dealt.groupBy("shard").applyInArrow(search, "doc_id long, text_key long, start long, end long")
 
 
+def _settled(level: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of stretches that an earlier document has whole; and the first ones of each content whose name other contents share."""
+    total = level.count()
+    uses = level.groupBy("name").agg(F.count("*").alias("copies"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    shared = stored(joined(level, uses.where("a < b").select("name", "copies"), ["name"], total).drop("copies"), "shared-stretches")
+    contents = shared.groupBy("name", "content").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("copies"))
+    dated = stored(joined(shared, contents, ["name", "content"], total).drop("copies"), "dated-stretches")
+    end = F.col("first") + F.col("windows") + window - 1
+    later = dated.where("doc_id > earliest").select("doc_id", "text_key", F.col("first").alias("start"), end.alias("end"))
+    firsts = dated.where("doc_id = earliest").dropDuplicates(["name", "content"])
+    variants = firsts.groupBy("name").agg(F.count("*").alias("copies"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    return later, joined(firsts, variants.where("a < b").select("name", "copies"), ["name"], total)
+
+
 def repeated_spans(docs: DataFrame, window: int = WINDOW, crowd: int = CROWD, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Words of ``docs`` (``doc_id``, ``text_key``, ``text``) in windows that a smaller ``doc_id`` also has: ``start`` to ``end``, exclusive."""
-    level, spans = stored(stretches(docs, window), "stretches"), []
+    spans, differing = _settled(stored(stretches(docs, window), "stretches"), window)
+    held = stored(_with_words(docs, differing, window), "passage-words")
     while True:
-        total = level.count()
-        uses = level.groupBy("name").agg(F.count("*").alias("copies"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-        level = stored(joined(level, uses.where("a < b").select("name", "copies"), ["name"], total).drop("copies"), "shared-stretches")
-        contents = level.groupBy("name", "content").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("copies"))
-        level = stored(joined(level, contents, ["name", "content"], total).drop("copies"), "dated-stretches")
-        later = level.where("doc_id > earliest")
-        spans.append(later.select("doc_id", "text_key", F.col("first").alias("start"), (F.col("first") + F.col("windows") + window - 1).alias("end")))
-        firsts = level.where("doc_id = earliest").dropDuplicates(["name", "content"])
-        variants = firsts.groupBy("name").agg(F.count("*").alias("copies"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-        firsts = stored(joined(firsts, variants.where("a < b").select("name", "copies"), ["name"], total), "differing-stretches")
-        spans.append(_found_in_shards(docs, firsts.where(F.col("copies") <= crowd), window, shard_words))
-        crowded = firsts.where(F.col("copies") > crowd)
+        spans = spans.unionByName(_found_in_shards(held.where(F.col("copies") <= crowd), window, shard_words))
+        crowded = held.where(F.col("copies") > crowd)
         if crowded.isEmpty():
-            return _union(spans)
-        level = stored(_halved(docs, crowded, window), "stretches")
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    all_parts = parts[0]
-    for part in parts[1:]:
-        all_parts = all_parts.unionByName(part)
-    return all_parts
+            return spans
+        later, differing = _settled(stored(_halved(crowded, window), "stretches"), window)
+        spans, held = spans.unionByName(later), stored(differing.select(*_HELD), "passage-words")
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW, **limits: int) -> DataFrame:
