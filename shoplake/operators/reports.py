@@ -921,16 +921,12 @@ FROM j
 SALES_BETWEEN_STATES_QUESTION = """
 SELECT s.seller_state, c.customer_state, count(DISTINCT l.order_id) AS orders, count(*) AS lines,
        CAST(sum(CAST(l.price AS DECIMAL(18, 6))) AS DOUBLE) AS revenue
-FROM (SELECT DISTINCT order_id, order_item_id, seller_id, price FROM silver.order_lines) l
-JOIN (SELECT DISTINCT order_id, customer_id FROM silver.shop_orders) o ON l.order_id = o.order_id
-JOIN silver.shop_sellers s ON l.seller_id = s.seller_id
-LEFT JOIN silver.shop_customers c ON o.customer_id = c.customer_id
+FROM (SELECT DISTINCT order_id, order_item_id, seller_id, price FROM order_lines) l
+JOIN (SELECT DISTINCT order_id, customer_id FROM shop_orders) o ON l.order_id = o.order_id
+JOIN shop_sellers s ON l.seller_id = s.seller_id
+LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
 GROUP BY s.seller_state, c.customer_state
 """
 SALES_BETWEEN_STATES_SQL = duck.with_views(
-    SALES_BETWEEN_STATES_QUESTION.replace("silver.", "silver_"),
-    silver_order_lines="SELECT * FROM order_lines",
-    silver_shop_orders=duck.SILVER_ORDERS,
-    silver_shop_sellers=duck.SILVER_SELLERS,
-    silver_shop_customers="SELECT * FROM shop_customers",
+    SALES_BETWEEN_STATES_QUESTION.replace("shop_sellers", "silver_sellers"), silver_sellers=duck.SILVER_SELLERS
 )

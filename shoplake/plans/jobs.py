@@ -2,8 +2,8 @@
 (``<data_dir>/<table>.parquet``) and returns its result as a DataFrame.
 
 Jobs that persist tables write them under a fresh run folder inside the
-cluster's shared checkpoint folder (``spark.checkpoint.dir``) and return what
-was stored, read back from the catalog.
+session's warehouse folder (``spark.sql.warehouse.dir``) and return what was
+stored, read back from the catalog.
 """
 
 from __future__ import annotations
@@ -32,9 +32,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tables(spark, data_dir, name)[0]
 
 
-def warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """A warehouse under a fresh folder of the session's warehouse directory, with its layers created."""
-    wh = Warehouse(spark, warehouse_dir(spark, label))
+def warehouse(spark: SparkSession, label: str, own_names: bool = False) -> Warehouse:
+    """A warehouse under a fresh folder of the session's warehouse directory, with its layers created.
+
+    With ``own_names`` its tables replace none of other jobs or runs.
+    """
+    root = warehouse_dir(spark, label)
+    wh = Warehouse(spark, root, prefix=root.rpartition("/")[2].replace("-", "_") if own_names else "")
     wh.create_layers()
     return wh
 
@@ -458,14 +462,17 @@ def sales_star_schema(spark, data_dir):
 
 
 def sql_layer_report(spark, data_dir, question=reports.SALES_BETWEEN_STATES_QUESTION):
-    """Publish four silver tables and answer ``question``, SQL text that names them as ``silver.<table>``."""
+    """Publish four silver tables and answer ``question``, SQL text that uses them by name.
+
+    The tables live in namespaces of this run, so the report neither replaces those of a refresh nor is disturbed by one.
+    """
     lines, orders, customers, sellers = tables(spark, data_dir, "order_lines", "shop_orders", "shop_customers", "shop_sellers")
-    wh = warehouse(spark, "sql-report")
+    wh = warehouse(spark, "sql-report", own_names=True)
     wh.write("silver", "order_lines", lines)
     wh.write("silver", "shop_orders", om.silver_orders(orders))
     wh.write("silver", "shop_customers", customers)
     wh.write("silver", "shop_sellers", om.silver_sellers(sellers))
-    return spark.sql(question)
+    return wh.sql("silver", question)
 
 
 def rfv_tier_changes(spark, data_dir):

@@ -18,6 +18,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,9 @@ def reads_from(df: DataFrame, path: str) -> bool:
 # these; data found anywhere else is never deleted.
 _WRITTEN_HERE: set[str] = set()
 
+# A session has one current database; questions asked from several threads take turns.
+_CURRENT_DATABASE = Lock()
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -114,6 +118,11 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
+def is_bucketed(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog expects the files of table ``name`` to be hash-bucketed."""
+    return not spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Num Buckets'").isEmpty()
+
+
 def _same_columns(a: StructType, b: StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
@@ -129,7 +138,9 @@ def publish_table(
     """Register the data at ``location`` under ``name``, replacing any earlier table of that name.
 
     The data is not copied. When the schema is unchanged the catalog entry is
-    re-pointed in one step; otherwise the old entry is dropped and recreated.
+    re-pointed in one step; otherwise the old entry is dropped and recreated. So is
+    the entry of a bucketed table: the files at ``location`` are plain ones, which
+    can't be read by the old entry's buckets.
     Dropping an external table leaves its files in place; a managed table is
     refused, because dropping it would delete data. A partitioned table is
     always recreated and its partitions are registered from the directory
@@ -141,7 +152,7 @@ def publish_table(
         if (existing.tableType or "").upper() == "MANAGED":
             raise ValueError(f"{name} is a managed table; refusing to replace it")
         new_schema = schema if schema is not None else spark.read.format(fmt).load(location).schema
-        if not partitioned and _same_columns(spark.table(name).schema, new_schema):
+        if not partitioned and not is_bucketed(spark, name) and _same_columns(spark.table(name).schema, new_schema):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{loc}'")
             spark.sql(f"REFRESH TABLE {name}")
             return
@@ -152,12 +163,20 @@ def publish_table(
 
 
 class Warehouse:
-    """Layer namespaces and versioned table locations under one root directory."""
+    """Layer namespaces and versioned table locations under one root directory.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    Warehouses without a ``prefix`` share the namespaces ``staging``, ``bronze``, ``silver`` and ``gold``, so the last
+    writer of a table name wins. A ``prefix`` gives a job namespaces of its own, such as ``<prefix>_silver``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.prefix = prefix
+
+    def namespace(self, layer: str) -> str:
+        return f"{self.prefix}_{layer}" if self.prefix else layer
 
     def create_layers(self, layers: Sequence[str] = ("staging", "bronze", "silver", "gold")) -> None:
         """Create the layer namespaces if missing; running it again changes nothing."""
@@ -165,7 +184,7 @@ class Warehouse:
             comment = _quote(LAYER_COMMENTS.get(layer, layer))
             # The namespace's own folder sits under this root, not under the working directory.
             location = _quote(f"{self.root}/{layer}.db")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT '{comment}' LOCATION '{location}'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} COMMENT '{comment}' LOCATION '{location}'")
 
     def new_location(self, layer: str, name: str) -> str:
         version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
@@ -204,7 +223,7 @@ class Warehouse:
         # Counted after the shuffle, so that rows of a repeated map stage don't count twice.
         placed = df.repartition(buckets or 200, *bucket_by) if bucket_by else df
         observed = placed.observe(seen, F.count(F.lit(1)).alias("n"))
-        full = f"{layer}.{name}"
+        full = f"{self.namespace(layer)}.{name}"
         if bucket_by:
             self._write_bucketed(full, observed, path, list(bucket_by), buckets or 200)
         else:
@@ -219,8 +238,7 @@ class Warehouse:
         The rows come hash-partitioned on the keys into ``buckets`` partitions, so
         each task writes exactly one bucket file.
         """
-        layer = full.split(".", 1)[0]
-        temporary = f"{layer}.{full.split('.', 1)[1]}__v{uuid.uuid4().hex[:12]}"
+        temporary = f"{full}__v{uuid.uuid4().hex[:12]}"
         (
             df.write.format(self.fmt)
             .bucketBy(buckets, *keys)
@@ -237,7 +255,7 @@ class Warehouse:
 
     def append(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Append rows to ``layer.name``, creating it on first use."""
-        full = f"{layer}.{name}"
+        full = f"{self.namespace(layer)}.{name}"
         location = table_location(self.spark, full)
         if location is None:
             location = self.new_location(layer, name)
@@ -249,9 +267,20 @@ class Warehouse:
         return self.table(layer, name)
 
     def table(self, layer: str, name: str) -> DataFrame:
-        return self.spark.table(f"{layer}.{name}")
+        return self.spark.table(f"{self.namespace(layer)}.{name}")
+
+    def sql(self, layer: str, question: str) -> DataFrame:
+        """The answer to SQL text whose table names are those of ``layer``."""
+        catalog = self.spark.catalog
+        with _CURRENT_DATABASE:  # names are resolved before the call returns
+            before = catalog.currentDatabase()
+            catalog.setCurrentDatabase(self.namespace(layer))
+            try:
+                return self.spark.sql(question)
+            finally:
+                catalog.setCurrentDatabase(before)
 
     def exists(self, layer: str, name: str) -> bool:
         """True when ``layer.name`` exists and was written under this warehouse's root."""
-        location = table_location(self.spark, f"{layer}.{name}")
+        location = table_location(self.spark, f"{self.namespace(layer)}.{name}")
         return location is not None and self.root.split(":")[-1].lstrip("/") in location
