@@ -5,7 +5,7 @@ Each dimension has one row per member and one whose key is ``UNKNOWN``, for fact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.calendar import overdue_flag, utc_date, weekday_name
@@ -15,9 +15,14 @@ from shoplake.operators.reports import distinct_lines, distinct_orders, normaliz
 UNKNOWN = "unknown"
 
 
+def member_key(member_id: Column) -> Column:
+    """The key of a known member: its id, with a star at the end where it begins like ``UNKNOWN``, so that no id can equal that."""
+    return F.when(member_id.startswith(UNKNOWN), F.concat(member_id, F.lit("*"))).otherwise(member_id)
+
+
 def dimension(members: DataFrame, member_id: str, key: str, *columns: str) -> DataFrame:
     """One row per ``member_id``, named ``key``, with ``columns``; and the unknown member, whose columns are NULL."""
-    known = members.select(F.col(member_id).alias(key), *columns).dropDuplicates([key])
+    known = members.select(member_key(F.col(member_id)).alias(key), *columns).dropDuplicates([key])
     return known.unionByName(members.sparkSession.range(1).select(F.lit(UNKNOWN).alias(key)), allowMissingColumns=True)
 
 
@@ -64,7 +69,7 @@ def sales_facts(lines: DataFrame, orders: DataFrame, dimensions: dict[str, DataF
     pointers = {"date_key": ("dim_dates", "date_id"), "customer_key": ("dim_customers", "customer_id")}
     pointers |= {"seller_key": ("dim_sellers", "seller_id"), "product_key": ("dim_products", "product_id")}
     for key, (table, member_id) in pointers.items():
-        facts = facts.join(dimensions[table].select(key), F.col(member_id) == F.col(key), "left")
+        facts = facts.join(dimensions[table].select(key), member_key(F.col(member_id)) == F.col(key), "left")
         facts = facts.withColumn(key, F.coalesce(key, F.lit(UNKNOWN)))
     return facts.drop("date_id", "customer_id")
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shoplake.operators.duck import SILVER_ORDERS as _SILVER_ORDERS
@@ -119,3 +120,52 @@ def _profiled_columns() -> dict[str, list[str]]:
 TABLE_ROW_COUNTS_SQL = _count_sql(_profiled_columns())
 BRONZE_DUPLICATE_ROWS_SQL = duplicate_rows_sql(_profiled_columns())
 TABLE_NULL_PROFILE_SQL = null_profile_sql(_profiled_columns())
+
+
+#: Joins between the marketplace tables: name, left and right table, and the key column in each.
+TABLE_JOINS = (
+    ("orders_payments", "shop_orders", "order_payments", "order_id", "order_id"),
+    ("orders_reviews", "shop_orders", "order_reviews", "order_id", "order_id"),
+    ("orders_customers", "shop_orders", "shop_customers", "customer_id", "customer_id"),
+    ("lines_sellers", "order_lines", "shop_sellers", "seller_id", "seller_id"),
+    ("lines_products", "order_lines", "shop_products", "product_id", "product_id"),
+    ("customers_points", "shop_customers", "geo_points", "customer_zip_code_prefix", "geolocation_zip_code_prefix"),
+    ("sellers_points", "shop_sellers", "geo_points", "seller_zip_code_prefix", "geolocation_zip_code_prefix"),
+)
+
+
+def join_size(left: DataFrame, right: DataFrame, left_key: str, right_key: str, top: int = 10) -> DataFrame:
+    """How many rows an inner join will give, and the ``top`` keys that give most of them, from counts per key.
+
+    Only one row per key takes part in a join here, so a key that would multiply into billions of rows costs no more
+    than any other. Ties go to the smaller key as text. No rows if no key matches.
+    """
+    per_key = lambda df, key, name: df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.count("*").alias(name))
+    matched = per_key(left, left_key, "left_rows").join(per_key(right, right_key, "right_rows"), "key")
+    matched = matched.select(F.col("key").cast("string").alias("join_key"), "left_rows", "right_rows", (F.col("left_rows") * F.col("right_rows")).alias("key_rows"))
+    largest = matched.orderBy(F.desc("key_rows"), "join_key").limit(top)
+    rank = F.row_number().over(W.orderBy(F.desc("key_rows"), "join_key"))
+    return largest.withColumn("key_rank", rank).crossJoin(F.broadcast(matched.agg(F.sum("key_rows").alias("joined_rows"))))
+
+
+def join_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`join_size` of all ``TABLE_JOINS`` between ``tables`` (by name)."""
+    sizes = [
+        join_size(tables[left], tables[right], *keys).select(
+            F.lit(name).alias("join_name"), "key_rank", "join_key", "left_rows", "right_rows", "key_rows", "joined_rows"
+        )
+        for name, left, right, *keys in TABLE_JOINS
+    ]
+    return reduce(DataFrame.unionByName, sizes)
+
+
+JOIN_SIZES_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+WITH j AS (SELECT CAST(a.{a} AS VARCHAR) AS join_key FROM {left} a JOIN {right} b ON a.{a} = b.{b}),
+k AS (SELECT join_key, count(*) AS key_rows FROM j GROUP BY 1 ORDER BY key_rows DESC, join_key LIMIT 10)
+SELECT '{name}' AS join_name, CAST(row_number() OVER (ORDER BY key_rows DESC, join_key) AS INTEGER) AS key_rank, join_key,
+       (SELECT count(*) FROM {left} WHERE CAST({a} AS VARCHAR) = join_key) AS left_rows,
+       (SELECT count(*) FROM {right} WHERE CAST({b} AS VARCHAR) = join_key) AS right_rows, key_rows, (SELECT count(*) FROM j) AS joined_rows
+FROM k)"""
+    for name, left, right, a, b in TABLE_JOINS
+)

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import channels, geo, holidays, mart, models, profiling, quality, reports, rfv, sales, versions
+from shoplake.operators import channels, geo, holidays, mart, models, profiling, quality, reports, rfv, sales, summaries, versions
 from shoplake.operators import orders as om
 from shoplake.plans import pipelines
+from shoplake.plans.incremental import GoldOrders
 from shoplake.sources.files import read_table_files
 from shoplake.sources.schemas import MARKETPLACE_TABLES, PROFILED_TABLES, SCHEMAS
 from shoplake.sources.sinks import Warehouse, publish_table, write_append, write_overwrite
@@ -493,6 +494,27 @@ def seller_city_repair(spark, data_dir):
     return geo.repaired_seller_cities(*tables(spark, data_dir, "shop_sellers", "geo_points"))
 
 
+# --- summaries and forecasts -----------------------------------------------------------------------
+
+
+def order_value_quantiles_by_period(spark, data_dir):
+    """Quartiles of order values for every range of months, from one stored summary per month."""
+    sketches = summaries.order_value_sketches(*tables(spark, data_dir, "shop_orders", "order_payments"))
+    return summaries.order_value_quartiles(warehouse(spark, "order-values").write("gold", "order_value_sketches", sketches))
+
+
+def buyers_shared_by_quarters(spark, data_dir):
+    """Buyers that two quarters share per state, estimated from one stored summary per state and month."""
+    sketches = summaries.buyer_sketches(*tables(spark, data_dir, "shop_orders", "shop_customers"))
+    return summaries.buyers_shared_by_quarters(warehouse(spark, "shared-buyers").write("gold", "buyer_sketches", sketches))
+
+
+def join_size_forecast(spark, data_dir):
+    """Rows that each join between the marketplace tables will give, and the keys that cause most of them."""
+    names = sorted({name for _, left, right, *_ in profiling.TABLE_JOINS for name in (left, right)})
+    return profiling.join_sizes(dict(zip(names, tables(spark, data_dir, *names))))
+
+
 # --- order versions -----------------------------------------------------------------------------
 
 
@@ -518,6 +540,21 @@ def upsert_orders(spark, data_dir):
     return wh.write("silver", "orders_current", versions.merge_latest(merged, latest))
 
 
+def gold_tables_upsert(spark, data_dir):
+    """Store the gold order tables, then bring them up to date from later extracts; returns the changed keys per table.
+
+    The same extracts are taken over a second time, which must find nothing to change.
+    """
+    orders, updates, *others = tables(spark, data_dir, "shop_orders", "order_updates", "order_payments", "order_reviews", "shop_customers")
+    gold = GoldOrders(warehouse(spark, "gold-upsert", own_names=True), *others)
+    gold.load(orders)
+    report = gold.update(updates)
+    again = gold.update(updates)
+    if not again.where("inserted + updated + deleted > 0").isEmpty():
+        raise RuntimeError("the gold tables changed again for extracts they had taken over")
+    return report
+
+
 # --- layers, sources and sinks ------------------------------------------------------------------
 
 
@@ -626,8 +663,8 @@ def stream_invoice_dedup(spark, data_dir):
 def stream_order_updates_upsert(spark, data_dir):
     """Current state per order kept from the extract stream, micro-batch by micro-batch."""
     wh = warehouse(spark, "stream-upsert")
-    streams.upsert_latest(spark, _stream(spark, data_dir, "order_updates"), wh, "silver", "orders_current", f"{wh.root}/_checkpoint")
-    return wh.table("silver", "orders_current")
+    streams.upsert_latest(_stream(spark, data_dir, "order_updates"), wh, "silver", "streamed_orders", f"{wh.root}/_checkpoint")
+    return wh.table("silver", "streamed_orders").drop("part")
 
 
 def stream_late_delivery_windows(spark, data_dir):

@@ -133,7 +133,7 @@ def publish_table(
     location: str,
     fmt: str = "parquet",
     schema: StructType | None = None,
-    partitioned: bool = False,
+    partition_by: Sequence[str] | None = None,
 ) -> None:
     """Register the data at ``location`` under ``name``, replacing any earlier table of that name.
 
@@ -142,9 +142,9 @@ def publish_table(
     the entry of a bucketed table: the files at ``location`` are plain ones, which
     can't be read by the old entry's buckets.
     Dropping an external table leaves its files in place; a managed table is
-    refused, because dropping it would delete data. A partitioned table is
-    always recreated and its partitions are registered from the directory
-    layout, so no partition of an earlier version stays attached.
+    refused, because dropping it would delete data. A partitioned table, whose
+    ``schema`` must be given, is always recreated and its partitions are registered from
+    the directory layout, so no partition of an earlier version stays attached.
     """
     loc = _quote(location)
     if spark.catalog.tableExists(name):
@@ -152,14 +152,18 @@ def publish_table(
         if (existing.tableType or "").upper() == "MANAGED":
             raise ValueError(f"{name} is a managed table; refusing to replace it")
         new_schema = schema if schema is not None else spark.read.format(fmt).load(location).schema
-        if not partitioned and not is_bucketed(spark, name) and _same_columns(spark.table(name).schema, new_schema):
+        if not partition_by and not is_bucketed(spark, name) and _same_columns(spark.table(name).schema, new_schema):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{loc}'")
             spark.sql(f"REFRESH TABLE {name}")
             return
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{loc}'")
-    if partitioned:
+    if partition_by:
+        # Declared columns, because an empty table has no file to infer them from.
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{loc}'")
         spark.sql(f"MSCK REPAIR TABLE {name}")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{loc}'")
 
 
 class Warehouse:
@@ -229,7 +233,7 @@ class Warehouse:
         else:
             # The version directory is new, so it cannot be among the inputs being read.
             write_overwrite(observed, path, self.fmt, partition_by, check_source=False)
-            publish_table(self.spark, full, path, self.fmt, df.schema, partitioned=bool(partition_by))
+            publish_table(self.spark, full, path, self.fmt, df.schema, partition_by)
         return self.table(layer, name), int(seen.get["n"])
 
     def _write_bucketed(self, full: str, df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
@@ -253,6 +257,35 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {full}")
         self.spark.sql(f"ALTER TABLE {temporary} RENAME TO {full}")
 
+    def replace_partitions(self, layer: str, name: str, df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+        """Make the rows of ``df`` the whole content of those partitions of ``layer.name`` whose ``column`` is in ``values``.
+
+        The rows go to a fresh directory, and each partition of the catalog entry is then pointed at its part of it;
+        a partition without rows is dropped. Files of all other partitions stay as they are. Readers may see some partitions
+        before and some after the change, but none half-written.
+        """
+        full, path = f"{self.namespace(layer)}.{name}", self.new_location(layer, name)
+        if values:
+            write_overwrite(df.hint("rebalance", column), path, self.fmt, [column], check_source=False)
+            old = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {full}").collect()}
+            written = self._partitions_at(path, column)
+            for value in sorted({*values, *written}):
+                part = f"PARTITION ({column} = '{_quote(value)}')"
+                location = f"'{_quote(written[value])}'" if value in written else None
+                if value in old:
+                    self.spark.sql(f"ALTER TABLE {full} {part} SET LOCATION {location}" if location else f"ALTER TABLE {full} DROP {part}")
+                elif location:
+                    self.spark.sql(f"ALTER TABLE {full} ADD {part} LOCATION {location}")
+            self.spark.sql(f"REFRESH TABLE {full}")
+        return self.table(layer, name)
+
+    def _partitions_at(self, path: str, column: str) -> dict[str, str]:
+        """Directory of each partition value written under ``path``."""
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath() for status in fs.listStatus(hadoop_path) if status.isDirectory()]
+        return {p.getName().split("=", 1)[1]: p.toString() for p in names if p.getName().startswith(f"{column}=")}
+
     def append(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Append rows to ``layer.name``, creating it on first use."""
         full = f"{self.namespace(layer)}.{name}"

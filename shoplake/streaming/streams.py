@@ -99,33 +99,39 @@ def dedup_invoices(invoice_stream: DataFrame, target: str, checkpoint: str) -> N
 
 
 def upsert_latest(
-    spark: SparkSession, extract_stream: DataFrame, warehouse: Warehouse, layer: str, table: str, checkpoint: str
+    extract_stream: DataFrame, warehouse: Warehouse, layer: str, table: str, checkpoint: str, parts: int = 64
 ) -> None:
     """Keep ``layer.table`` holding the newest extract per order, micro-batch by micro-batch.
 
-    Each batch is reduced to its newest row per order. Those rows replace the
-    current row of their order only when they are newer (so an older extract
-    arriving late never wins); all other current rows are kept. The batch side
-    of both joins is small, so adaptive execution can broadcast it and the
-    current table is scanned and rewritten as a new version without a shuffle.
+    Each batch is reduced to its newest row per order. Those rows replace the current row of their order only when
+    they are newer, so an older extract arriving late never wins. The table is dealt to ``parts`` partitions by a hash of
+    the order (column ``part``), and only partitions with a changed order are read and written: a small batch
+    leaves all other files alone. Within them, the batch side of the joins is small, so nothing needs to be shuffled.
     """
+    part = F.pmod(F.xxhash64("order_id"), F.lit(parts)).cast("string")
 
     def merge(batch: DataFrame, _epoch: int) -> None:
-        newest = latest_versions(batch)
-        if warehouse.exists(layer, table):
-            current = warehouse.table(layer, table)
-            # The current table is only ever filtered by the batch's keys (semi and
-            # anti joins with the small side on the right), never shuffled whole.
-            stamps = current.join(newest.select("order_id"), "order_id", "left_semi").select(
-                "order_id", F.col("extracted_at").alias("__current_at")
-            )
-            winners = (
-                newest.join(stamps, "order_id", "left")
-                .where(F.col("__current_at").isNull() | (F.col("extracted_at") > F.col("__current_at")))
-                .drop("__current_at")
-            )
-            newest = current.join(winners.select("order_id"), "order_id", "left_anti").unionByName(winners)
-        warehouse.write(layer, table, newest)
+        newest = latest_versions(batch).withColumn("part", part)
+        if not warehouse.exists(layer, table):
+            warehouse.write(layer, table, newest.hint("rebalance", "part"), partition_by=["part"])
+            return
+        newest = newest.persist()
+        seen = [r.part for r in newest.select("part").distinct().collect()]
+        current = warehouse.table(layer, table).where(F.col("part").isin(seen))
+        stamps = current.join(newest.select("order_id"), "order_id", "left_semi").select(
+            "order_id", F.col("extracted_at").alias("__current_at")
+        )
+        winners = (
+            newest.join(stamps, "order_id", "left")
+            .where(F.col("__current_at").isNull() | (F.col("extracted_at") > F.col("__current_at")))
+            .drop("__current_at")
+            .persist()
+        )
+        changed = [r.part for r in winners.select("part").distinct().collect()]
+        kept = current.where(F.col("part").isin(changed)).join(winners.select("order_id"), "order_id", "left_anti")
+        warehouse.replace_partitions(layer, table, kept.unionByName(winners), "part", changed)
+        winners.unpersist()
+        newest.unpersist()
 
     (
         extract_stream.writeStream.option("checkpointLocation", checkpoint)

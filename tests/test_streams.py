@@ -38,15 +38,34 @@ def test_upsert_keeps_newest_even_when_older_arrives_later(spark):
     wh = Warehouse(spark, f"{root}/wh")
     wh.create_layers(("silver",))
     stream = streams.file_stream(spark, f"{root}/landing/*", schema, max_files_per_trigger=1)
-    streams.upsert_latest(spark, stream, wh, "silver", "stream_probe", f"{root}/ck")
+    streams.upsert_latest(stream, wh, "silver", "stream_probe", f"{root}/ck")
     got = {r.order_id: r.order_status for r in wh.table("silver", "stream_probe").collect()}
     assert got == {"a": "delivered", "b": "canceled", "c": "shipped"}
     all_rows = spark.createDataFrame([r for b in batches for r in b], schema)
-    assert sorted(map(tuple, wh.table("silver", "stream_probe").collect())) == sorted(
+    assert sorted(map(tuple, wh.table("silver", "stream_probe").drop("part").collect())) == sorted(
         map(tuple, latest_versions(all_rows).select(*schema.names).collect())
     )
 
 
+def test_small_batches_leave_other_files_alone(spark):
+    root = run_dir(spark, "upsert-files-test")
+    schema = SCHEMAS["order_updates"]
+    _land(spark, f"{root}/landing", "f1", [_extract(f"order {i}", "created", 1) for i in range(300)], schema)
+    wh = Warehouse(spark, f"{root}/wh", prefix="upsert_files")
+    wh.create_layers(("silver",))
+    files = []
+    # The second file holds one newer and one older extract; the third only what is known.
+    for extra in ([], [_extract("order 7", "shipped", 3), _extract("order 8", "approved", 0)], [_extract("order 9", "created", 1)]):
+        if extra:
+            _land(spark, f"{root}/landing", f"f{len(files) + 1}", extra, schema)
+        stream = streams.file_stream(spark, f"{root}/landing/*", schema)
+        streams.upsert_latest(stream, wh, "silver", "orders", f"{root}/ck", parts=20)
+        files.append(set(wh.table("silver", "orders").inputFiles()))
+    assert len(files[0]) == 20 and len(files[0] & files[1]) == 19 and files[1] == files[2]
+    status = {r.order_id: r.order_status for r in wh.table("silver", "orders").collect()}
+    assert len(status) == 300 and status["order 7"] == "shipped" and status["order 8"] == status["order 9"] == "created"
+
+
 def test_ingest_restart_loads_each_file_once(spark):
     root = run_dir(spark, "ingest-test")
     schema = SCHEMAS["order_updates"]
