@@ -112,12 +112,6 @@ def payment_summary(payments: DataFrame) -> DataFrame:
 PAYMENT_SUMMARY_SQL = duck.PAYMENT_SUMMARY
 
 
-def _attach_payments_and_reviews(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    summary = payment_summary(payments)
-    rev = silver_reviews(reviews).select("order_id", *REVIEW_COLUMNS)
-    return orders.join(summary, "order_id", "left").join(rev, "order_id", "left")
-
-
 def wide_orders(silver: DataFrame, payments: DataFrame, clean_reviews: DataFrame) -> DataFrame:
     """Already-enriched orders with the payment summary and silver reviews attached."""
     rev = clean_reviews.select("order_id", *REVIEW_COLUMNS)
@@ -126,7 +120,7 @@ def wide_orders(silver: DataFrame, payments: DataFrame, clean_reviews: DataFrame
 
 
 def add_customers(wide: DataFrame, customers: DataFrame) -> DataFrame:
-    """The buyer's id, zip, city and state appended to every wide order row (left join)."""
+    """The buyer's id, zip, city and state appended to every order row (left join)."""
     cust = customers.select("customer_id", *CUSTOMER_COLUMNS)
     return wide.join(cust, "customer_id", "left").select(*wide.columns, *CUSTOMER_COLUMNS)
 
@@ -139,26 +133,21 @@ def gold_orders(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> D
 GOLD_ORDERS_SQL = duck.GOLD_ORDERS
 
 
-def gold_customer_orders(
-    orders: DataFrame, payments: DataFrame, reviews: DataFrame, customers: DataFrame
-) -> DataFrame:
-    """The wide order table with the buyer's id, zip, city and state on every row.
+def wide_customer_orders(silver: DataFrame, payments: DataFrame, clean_reviews: DataFrame, customers: DataFrame) -> DataFrame:
+    """As :func:`wide_orders`, with the buyer's id, zip, city and state appended to every row.
 
     The customer columns are joined to the narrow order rows first, so the shuffle
-    on ``customer_id`` moves order rows rather than review-wide rows.
+    on ``customer_id`` moves order rows rather than rows with review texts.
     """
-    silver = silver_orders(orders)
-    cust = customers.select("customer_id", *CUSTOMER_COLUMNS)
-    with_customer = silver.join(cust, "customer_id", "left")
-    wide = _attach_payments_and_reviews(with_customer, payments, reviews)
-    return wide.select(
-        *silver.columns,
-        "total_payment_sequential",
-        "total_payment_value",
-        "payment_types",
-        *REVIEW_COLUMNS,
-        *CUSTOMER_COLUMNS,
-    )
+    wide = wide_orders(add_customers(silver, customers), payments, clean_reviews)
+    return wide.select(*[c for c in wide.columns if c not in CUSTOMER_COLUMNS], *CUSTOMER_COLUMNS)
+
+
+def gold_customer_orders(
+    orders: DataFrame, payments: DataFrame, reviews: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """The wide order table with the buyer's id, zip, city and state on every row."""
+    return wide_customer_orders(silver_orders(orders), payments, silver_reviews(reviews), customers)
 
 
 GOLD_CUSTOMER_ORDERS_SQL = duck.GOLD_CUSTOMER_ORDERS

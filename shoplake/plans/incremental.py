@@ -42,8 +42,9 @@ class GoldOrders:
 
     def _gold_rows(self, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ``orders`` and ``customer_orders`` for whole orders (``ORDER_NAMES``)."""
-        wide = om.gold_orders(orders.select(*ORDER_NAMES), self.payments, self.reviews)
-        return wide.withColumn(PART, self._order_part()), om.add_customers(wide, self.customers).withColumn(PART, self._order_part())
+        raw = (orders.select(*ORDER_NAMES), self.payments, self.reviews)
+        both = om.gold_orders(*raw), om.gold_customer_orders(*raw, self.customers)
+        return tuple(table.withColumn(PART, self._order_part()) for table in both)
 
     def load(self, orders: DataFrame) -> None:
         """Store the state of all orders, repeated rows once, and the gold tables for it."""

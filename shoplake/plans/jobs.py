@@ -8,10 +8,12 @@ stored, read back from the catalog.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import channels, geo, holidays, mart, models, profiling, quality, reports, rfv, sales, summaries, versions
+from shoplake.operators import channels, geo, holidays, mart, models, profiling, quality, reports, rfv, risk, sales, summaries, versions
 from shoplake.operators import orders as om
 from shoplake.plans import pipelines
 from shoplake.plans.incremental import GoldOrders
@@ -515,6 +517,15 @@ def join_size_forecast(spark, data_dir):
     return profiling.join_sizes(dict(zip(names, tables(spark, data_dir, *names))))
 
 
+def overdue_risk_scores(spark, data_dir):
+    """The chance of a late delivery for recent orders, learnt from deliveries up to 90 days before the latest purchase."""
+    orders, *others = tables(spark, data_dir, "shop_orders", "order_lines", "shop_customers", "shop_sellers", "shop_products")
+    cutoff = risk.split_date(orders) or datetime.date.min
+    features, names = risk.purchase_features(orders, *others, cutoff)
+    stored = warehouse(spark, "overdue-risk").write("gold", "purchase_features", features)
+    return risk.overdue_probabilities(stored, names, cutoff)
+
+
 # --- order versions -----------------------------------------------------------------------------
 
 

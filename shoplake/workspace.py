@@ -10,7 +10,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when the session names none."""
     value = spark.conf.get("spark.checkpoint.dir", None)
@@ -38,6 +37,12 @@ def run_dir(spark: SparkSession, label: str) -> str:
 def warehouse_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for the tables of one job, in the session's warehouse directory.
 
-    Tables outlive the run that wrote them, so they don't belong among checkpoints.
+    Tables outlive the run that wrote them, so they don't belong among checkpoints. Raises when several machines run
+    the tasks but the directory is Spark's default: each executor would write to its own disk.
     """
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shoplake/{label}-{uuid.uuid4().hex[:12]}"
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc = spark.sparkContext
+    default = f"{sc._jvm.java.lang.System.getProperty('user.dir')}/spark-warehouse"
+    if not sc.master.startswith("local") and folder.removeprefix("file:").replace("//", "/") == default:
+        raise RuntimeError("spark.sql.warehouse.dir is not set; name a shared folder for tables")
+    return f"{folder}/shoplake/{label}-{uuid.uuid4().hex[:12]}"

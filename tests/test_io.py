@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from shoplake.sources.files import csv_scan, csv_scan_multiline
 from shoplake.sources.schemas import SCHEMAS
 from shoplake.sources.sinks import Warehouse, publish_table, table_location, write_append, write_overwrite
-from shoplake.workspace import run_dir
+from shoplake.workspace import run_dir, warehouse_dir
 
 
 def _csv_field(v) -> str:
@@ -148,3 +149,15 @@ def test_partitioned_versions_read_back_and_prune(spark):
     assert "PartitionFilters: [isnotnull(p" in plan
     wh.write("gold", "part_probe", df.where("id < 10"), partition_by=["p"])
     assert wh.table("gold", "part_probe").count() == 10
+
+
+@pytest.mark.parametrize("master, folder, fails", [("yarn", None, True), ("yarn", "hdfs:/tables", False), ("local[4]", None, False)])
+def test_tables_of_a_cluster_need_a_chosen_folder(spark, master, folder, fails):
+    home = spark.sparkContext._jvm.java.lang.System.getProperty("user.dir")
+    context = SimpleNamespace(master=master, _jvm=spark.sparkContext._jvm)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": folder or f"file:{home}/spark-warehouse"})
+    if fails:
+        with pytest.raises(RuntimeError, match="shared folder"):
+            warehouse_dir(session, "x")
+    else:
+        assert "/shoplake/x-" in warehouse_dir(session, "x")
