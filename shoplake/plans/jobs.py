@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import channels, geo, holidays, mart, models, profiling, quality, reports, rfv, risk, sales, summaries, versions
+from shoplake.operators import channels, geo, history, holidays, mart, models, outlook, profiling, quality, reports, rfv, risk, sales, summaries, versions
 from shoplake.operators import orders as om
 from shoplake.plans import pipelines
 from shoplake.plans.incremental import GoldOrders
@@ -526,6 +526,26 @@ def overdue_risk_scores(spark, data_dir):
     return risk.overdue_probabilities(stored, names, cutoff)
 
 
+def order_features_at_purchase(spark, data_dir):
+    """What was known of each order's buyer and sellers when it was placed; written as gold.order_features."""
+    df = history.features_at_purchase(*tables(spark, data_dir, "shop_orders", "order_lines", "shop_customers", "order_reviews"))
+    return warehouse(spark, "order-features").write("gold", "order_features", df)
+
+
+def buyer_return_scores(spark, data_dir):
+    """The chance that each buyer returned in the latest 90 days, learnt from the 90 days before."""
+    orders, payments, customers = tables(spark, data_dir, "shop_orders", "order_payments", "shop_customers")
+    purchases = warehouse(spark, "buyer-returns").write("silver", "buyer_purchases", outlook.buyer_purchases(orders, payments, customers))
+    return outlook.return_probabilities(purchases, risk.split_date(orders) or datetime.date.today())
+
+
+def category_demand_forecast(spark, data_dir):
+    """Daily lines per product category over the latest 28 days, as forecast from earlier orders and as they came."""
+    orders, lines, products = tables(spark, data_dir, "shop_orders", "order_lines", "shop_products")
+    days = warehouse(spark, "category-demand").write("silver", "category_days", outlook.category_days(orders, lines, products))
+    return outlook.demand_forecast(days, risk.split_date(orders, 0) or datetime.date.today())
+
+
 # --- order versions -----------------------------------------------------------------------------
 
 

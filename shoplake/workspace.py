@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when the session names none."""
     value = spark.conf.get("spark.checkpoint.dir", None)
