@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import channels, geo, history, holidays, mart, models, outlook, profiling, quality, reports, rfv, risk, sales, summaries, versions
 from shoplake.operators import orders as om
-from shoplake.plans import pipelines
+from shoplake.plans import pipelines, retention
 from shoplake.plans.incremental import GoldOrders
 from shoplake.sources.files import read_table_files
 from shoplake.sources.schemas import MARKETPLACE_TABLES, PROFILED_TABLES, SCHEMAS
@@ -595,6 +595,22 @@ def ecommerce_refresh(spark, data_dir):
     return pipelines.ecommerce_refresh(raw, warehouse(spark, "ecommerce"))
 
 
+def erase_inactive_buyers(spark, data_dir):
+    """Refresh all marketplace layers, then erase buyers without a purchase in the latest year; rows and messages per table.
+
+    The erasure runs a second time, which must find nothing to change.
+    """
+    raw = dict(zip(MARKETPLACE_TABLES, tables(spark, data_dir, *MARKETPLACE_TABLES)))
+    wh = warehouse(spark, "erasure", own_names=True)
+    before = {(r.layer, r.table_name): r.row_count for r in pipelines.ecommerce_refresh(raw, wh).collect()}
+    report = retention.erase_inactive_buyers(wh, before)
+    after = {(r.layer, r.table_name): r.rows_after for r in report.collect()}
+    again = retention.erase_inactive_buyers(wh, after)
+    if not again.where("rows_before <> rows_after").isEmpty():
+        raise RuntimeError("a second erasure changed stored tables")
+    return report
+
+
 def supermarket_refresh(spark, data_dir):
     """Full store refresh through staging, bronze, silver and two gold tables; stored rows per table."""
     return pipelines.supermarket_refresh(table(spark, data_dir, "store_invoices"), warehouse(spark, "supermarket"))

@@ -178,6 +178,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.prefix = prefix
+        self._versions: dict[str, list[str]] = {}
 
     def namespace(self, layer: str) -> str:
         return f"{self.prefix}_{layer}" if self.prefix else layer
@@ -191,8 +192,20 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} COMMENT '{comment}' LOCATION '{location}'")
 
     def new_location(self, layer: str, name: str) -> str:
-        version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        return f"{self.root}/{layer}/{name}/{version}"
+        path = f"{self.root}/{layer}/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        self._versions.setdefault(f"{self.namespace(layer)}.{name}", []).append(path)
+        return path
+
+    def remove_old_versions(self, layer: str, name: str) -> None:
+        """Delete the files of earlier versions of ``layer.name`` that this object wrote; the current one and all others stay.
+
+        For data that must not remain anywhere. DataFrames that read an earlier version fail from then on.
+        """
+        written = self._versions.get(f"{self.namespace(layer)}.{name}", [])
+        for path in written[:-1]:
+            hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+        del written[:-1]
 
     def write(
         self,
