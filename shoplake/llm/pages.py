@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.tables import stored
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, a tag or a declaration. A quote matters only after an equals sign; a tag with an open quote ends at the next ``>``.
+#: Nothing is matched twice, and each tag ends at some ``>``, so that broken markup takes no longer than any other.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+(?=>)|[^>]*+)>|<[!?][^>]*+>""", re.S
+)
+_CUT_OFF = re.compile("<[a-zA-Z/!?]")
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -36,6 +41,10 @@ INLINE = frozenset(
 )
 #: Elements that may be the container of an article.
 CONTAINERS = frozenset("article main section div td body".split())
+#: Containers that are nested deeper in others have no path of their own.
+DEEPEST = 50
+#: Elements with text of the article; they are left out only if a whole class, id or role is one of the words below.
+TEXTUAL = frozenset("p blockquote pre h1 h2 h3 h4 h5 h6 table ul ol li dl figure".split())
 #: Path of the page itself, which holds the text of pages without any other container.
 ROOT = "/"
 #: Start tags that end an open element of the given kinds.
@@ -54,11 +63,13 @@ def _is_boilerplate(tag: str, attributes: str) -> bool:
         return True
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
-    return _has_boilerplate_name(attributes)
+    return _has_boilerplate_name(attributes, tag in TEXTUAL)
 
 
-def _has_boilerplate_name(attributes: str) -> bool:
+def _has_boilerplate_name(attributes: str, whole: bool = False) -> bool:
     names = " ".join(a or b or c for a, b, c in _CLASS.findall(attributes))
+    if whole:
+        return any(name.lower() in BOILERPLATE for name in names.split())
     return any(w.lower() in BOILERPLATE for w in _WORDS.findall(names))
 
 
@@ -91,21 +102,26 @@ def _spare(suspects: list[_Suspect]) -> None:
     suspects[0].spared = True
 
 
-def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
-    """The page's text blocks in order: text, paths of the containers around it, characters in links.
+#: A text, the paths of the containers around it, its characters in links, and whether it is a main heading.
+Block = tuple[str, tuple[str, ...], int, bool]
+
+
+def blocks(page: str) -> list[Block]:
+    """The page's text blocks in order.
 
     The page itself is the outermost container, ``ROOT``. Blocks in surrounding matter are left out. An
     element that looks like it but holds the article, as a wrapper or a form around the whole page
     does, loses only the boilerplate inside it.
     """
-    out: list[tuple[str, tuple[str, ...], int]] = []
+    out: list[Block] = []
     suspects = [_Suspect(0)]
     within: list[int] = [0]  # the innermost suspect, of the page and each open element
     owners: list[int] = []  # of each block
     found_articles: list[list[int]] = []  # innermost suspect and prose of each outermost article
     open_tags: list[str] = []
     steps: list[str] = []
-    paths: list[str] = []  # of each open element, empty if it is no container
+    paths: list[str] = [ROOT]  # of the open containers
+    contained: list[bool] = []  # whether each open element has a path
     text: list[str] = []
     dropped = links = linked = articles = at = 0
 
@@ -113,7 +129,7 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
         nonlocal linked
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            out.append((words, (ROOT, *filter(None, paths)), linked))
+            out.append((words, tuple(paths), linked, "h1" in open_tags[-3:]))
             owners.append(within[-1])
             prose = max(0, len(words) - 2 * linked)
             suspects[within[-1]].own += prose
@@ -124,26 +140,30 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
 
     def close_element() -> None:
         nonlocal dropped, links, articles
-        tag = open_tags.pop()
+        tag = open_tags[-1]
         if tag not in INLINE:
             close_block() if not dropped else None
+        open_tags.pop()
         dropped -= bool(dropped) and len(open_tags) < dropped_at
         links -= tag == "a"
         articles -= tag in ("article", "main")
         steps.pop()
-        paths.pop()
+        paths.pop() if contained.pop() else None
         within.pop()
 
     dropped_at = 0
+    closed = page.rfind(">") + 1  # no tag ends later; one that begins there is cut off with the page
+    cut = _CUT_OFF.search(page, closed)
+    page = page[: cut.start()] if cut else page
     while at < len(page):
-        match = _TOKEN.search(page, at)
+        match = _TOKEN.search(page, at, closed)
         end = match.start() if match else len(page)
         if end > at and not dropped:
             text.append(page[at:end])
             linked += (end - at) * (links > 0)
         if not match:
             break
-        at = match.end()
+        at = len(page) if match[0].startswith("<!--") and not match[0].endswith("-->") else match.end()
         closing, tag, attributes = match[1], (match[2] or "").lower(), match[3]
         if not tag:
             continue
@@ -181,7 +201,9 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
         within.append(inner)
         open_tags.append(tag)
         steps.append(_step(tag, attributes))
-        paths.append("/".join(steps) if tag in CONTAINERS and not dropped else "")
+        contained.append(tag in CONTAINERS and not dropped and len(paths) <= DEEPEST and len(steps) <= 4 * DEEPEST)
+        if contained[-1]:
+            paths.append("/".join(steps))
         links += tag == "a"
         articles += tag in ("article", "main")
         if tag in RAW:
@@ -199,16 +221,19 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
     return [block for block, owner in zip(out, owners) if suspects[owner].spared]
 
 
-def container_scores(found: list[tuple[str, tuple[str, ...], int]]) -> dict[str, float]:
+def container_scores(found: list[Block]) -> dict[str, float]:
     """How much prose each container holds: its unlinked characters, discounted with every level in between.
 
-    An article or main element counts half again as much.
+    An article or main element counts half again as much, and so that the title isn't lost beside the box
+    with the text, a container with a main heading a third more.
     """
     scores: dict[str, float] = {}
-    for text, paths, linked in found:
+    for text, paths, linked, _ in found:
         for above, path in enumerate(reversed(paths)):
             named = path.rpartition("/")[2].startswith(("article", "main"))
             scores[path] = scores.get(path, 0.0) + max(0, len(text) - 2 * linked) * 0.8**above * (1.5 if named else 1.0)
+    for path in {path for _, paths, _, title in found if title for path in paths}:
+        scores[path] *= 1.35
     return scores
 
 
@@ -246,10 +271,10 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for page, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist()):
                 found = blocks(page)
-                if not any(path in paths for _, paths, _ in found):
+                if not any(path in paths for _, paths, *_ in found):
                     scores = container_scores(found)
                     path = max(scores, key=lambda p: (scores[p], p), default=None)
-                texts.append("\n".join(text for text, paths, _ in found if path in paths))
+                texts.append("\n".join(text for text, paths, *_ in found if path in paths))
             lengths = pa.array(map(len, texts), pa.int64())
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), lengths], ["page_id", "url", "text", "n_chars"])
 
