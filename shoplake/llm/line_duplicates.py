@@ -75,7 +75,8 @@ def _near_repeats(texts: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = stored(suspects.select("line", "first", "first.*"), "suspect-lines")
     # Their words, from the document where each comes first.
     of_text = wanted.groupBy(*_SAME_TEXT).agg(F.collect_list(F.struct("number", "line", "first")).alias("wanted"))
-    found = texts.join(of_text, texts["doc_id"].eqNullSafe(of_text["doc_id"]) & (texts["text_key"] == of_text["text_key"]))
+    # These lists grow with the corpus, so they are never sent to every executor.
+    found = texts.join(of_text.hint("merge"), texts["doc_id"].eqNullSafe(of_text["doc_id"]) & (texts["text_key"] == of_text["text_key"]))
     split = found.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
     words = F.split(F.element_at("lines", F.col("w.number") + 1), " ")
     suspects = stored(split.select("w.line", "w.first", words.alias("words")).dropDuplicates(["line"]), "suspect-words")
@@ -118,7 +119,7 @@ def without_repeated_lines(docs: DataFrame, drop_spent: bool = False) -> DataFra
     gone = stored(gone.groupBy("place.doc_id", "place.text_key").agg(F.collect_set("place.number").alias("gone")), "removed-lines")
 
     same = keyed["doc_id"].eqNullSafe(gone["doc_id"]) & (keyed["text_key"] == gone["text_key"])
-    rows = keyed.drop("text").join(gone, same, "left")
+    rows = keyed.drop("text").join(gone.hint("merge"), same, "left")
     left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     if drop_spent:
         rows = rows.where(F.col("gone").isNull() | (F.translate(left, "\n", "") != ""))

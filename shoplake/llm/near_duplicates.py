@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from shoplake.llm.components import components
+from shoplake.llm.components import Groups, components
 from shoplake.llm.encoders import in_slices
 from shoplake.llm.tables import stored
 from shoplake.llm.words import hashed_words, mixed
@@ -105,7 +105,8 @@ def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                     [batch.column("set_key").slice(start, len(part)), pa.array(keys), pa.array(sets, pa.binary())], ["set_key", "found", "shingles"]
                 )
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, F.col("doc_id").eqNullSafe(F.col("of")))
+    # What is wanted grows with the corpus, so it is never sent to every executor.
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of")))
     sets = texts.select("set_key", "text").mapInArrow(read, "set_key long, found long, shingles binary")
     return sets.where("found = set_key").drop("found")  # a doc_id may come with several texts
 
@@ -119,28 +120,13 @@ def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-class _Groups:
-    """Disjoint sets of numbers, each named by one of them."""
-
-    def __init__(self, n: int):
-        self.above = list(range(n))
-
-    def top(self, i: int) -> int:
-        while self.above[i] != i:
-            self.above[i] = i = self.above[self.above[i]]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        self.above[self.top(i)] = self.top(j)
-
-
 def _small_node_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets of each small node (``node``, ``set_key``)."""
 
     def compare(group: pa.Table) -> pa.Table:
         sets = dict(zip(group.column("set_key").to_pylist(), group.column("shingles").to_pylist()))
         keys, values = list(sets), [np.frombuffer(s, np.uint64) for s in sets.values()]
-        groups, links = _Groups(len(keys)), []
+        groups, links = Groups(len(keys)), []
         for i in range(len(keys)):
             for j in range(i):
                 if groups.top(i) != groups.top(j) and alike(values[i], values[j], percent):
@@ -161,12 +147,12 @@ def _compared_with(members: DataFrame, pivots: DataFrame, percent: int) -> DataF
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, keys, held, groups = None, [], [], _Groups(0)
+        at, keys, held, groups = None, [], [], Groups(0)
         for batch in batches:
             links = []
             for row in batch.to_pylist():
                 if (row["node"], row["block"], row["part"]) != at:
-                    at, keys, held, groups = (row["node"], row["block"], row["part"]), [], [], _Groups(0)
+                    at, keys, held, groups = (row["node"], row["block"], row["part"]), [], [], Groups(0)
                 own, key = np.frombuffer(row["shingles"], np.uint64), row["set_key"]
                 if row["pivot"]:
                     groups.above.append(len(keys))
@@ -306,4 +292,4 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -
     """
     gone = stored(_grouped(docs, size, percent).where(~F.col("kept")).select("doc_id", "text_key").distinct(), "near-duplicates")
     same = docs["doc_id"].eqNullSafe(gone["doc_id"]) & F.xxhash64(docs["text"]).eqNullSafe(gone["text_key"])
-    return docs.join(gone, same, "left_anti")
+    return docs.join(gone.hint("merge"), same, "left_anti")
