@@ -3,18 +3,21 @@
 Spark counts the words of all training documents. The most frequent ones are the symbols of a
 recurrent network with a class-factored output: it first predicts the symbol's class, then the symbol
 within the class. All other words share one symbol and are told apart by their counts, so that every
-word has a probability. The network is trained by truncated backpropagation through time on a bounded
-sample, while counts cover all training documents. Documents are read to their end, with the
-network's state carried from window to window.
+word has a probability. Counts and network both learn from all training documents. The network is
+trained by truncated backpropagation through time: it starts on a small sample, then every Spark task
+trains a copy of it on all of its documents, and the mean of the copies goes on. Documents are scored to
+their end, with the network's state carried from window to window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,11 @@ SYMBOLS = CLASSES * CLASSES
 #: Words whose counts every task holds; those of rarer words are joined.
 FREQUENT = 65_536
 WINDOW, ROWS = 64, 1024
+#: Tokens that the network starts on, in stretches of so many, and tokens that a task trains on at once.
+START, STRETCH, AT_ONCE = 768_000, 512, 4_000_000
+#: Weights in one row of a table of networks.
+ROW = 32
+_WEIGHTS = [f"w{i}" for i in range(ROW)]
 #: Added to each count; unseen words together count as one more.
 SMOOTHING = 0.1
 
@@ -83,7 +91,12 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
         total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-        rows = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+        # Counts that differ by less than a twentieth share a level; the highest levels with up to FREQUENT words are held.
+        level = F.floor(16 * F.log2("n"))
+        held = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).toPandas().sort_values("level", ascending=False)
+        held = held[held["words"].cumsum() <= FREQUENT]
+        least = int(held["level"].min()) if len(held) else 1 << 20
+        rows = counts.where(level >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
         words = rows["word"].to_numpy(np.int64).view(np.uint64)
         symbols = np.where(np.arange(len(words)) < SYMBOLS - 1, np.arange(len(words)) + 1, 0)
         order = np.argsort(words)
@@ -109,9 +122,23 @@ class Vocabulary:
         return np.where(held, self.counts[at], -1), np.where(held, self.symbols[at], 0)
 
 
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
+def _chosen(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the logarithm of the ``wanted`` column's share after a softmax, and the row's total.
+
+    ``scores`` are overwritten by the shares before their division by that total.
+    """
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    picked = scores[np.arange(len(scores)), wanted]
+    np.exp(scores, out=scores)
+    total = scores @ np.ones(scores.shape[1], np.float32)
+    return picked - np.log(total), total
+
+
+def _slopes(shares: np.ndarray, total: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Slopes of the loss at the scores that ``_chosen`` turned into ``shares``, in place."""
+    shares /= total[:, None]
+    shares[np.arange(len(shares)), wanted] -= 1
+    return shares
 
 
 class RecurrentModel:
@@ -131,31 +158,54 @@ class RecurrentModel:
         """
         inputs = np.hstack([states, np.ones((len(states), 1), np.float32)])
         group, member = np.divmod(targets, CLASSES)
-        rows = np.arange(len(targets))
-        by_class = _log_softmax(inputs @ self.to_class)
-        out = by_class[rows, group]
+        by_class = inputs @ self.to_class
+        out, total = _chosen(by_class, group)
         if gradients is not None:
-            slopes = np.exp(by_class)
-            slopes[rows, group] -= 1
+            slopes = _slopes(by_class, total, group)
             back = slopes @ self.to_class.T
             symbol_gradients = np.zeros_like(self.to_symbol)
             gradients += [inputs.T @ slopes, symbol_gradients, back]
-        order = np.argsort(group, kind="stable")
+        order = np.argsort(group.astype(np.uint8), kind="stable")
         borders = np.searchsorted(group[order], np.arange(CLASSES + 1))
         for c in np.flatnonzero(np.diff(borders)):
             own = order[borders[c] : borders[c + 1]]
-            within = _log_softmax(inputs[own] @ self.to_symbol[c])
-            out[own] += within[np.arange(len(own)), member[own]]
+            given, wanted = inputs[own], member[own]
+            within = given @ self.to_symbol[c]
+            logs, total = _chosen(within, wanted)
+            out[own] += logs
             if gradients is not None:
-                slopes = np.exp(within)
-                slopes[np.arange(len(own)), member[own]] -= 1
-                symbol_gradients[c] = inputs[own].T @ slopes
+                slopes = _slopes(within, total, wanted)
+                symbol_gradients[c] = given.T @ slopes
                 back[own] += slopes @ self.to_symbol[c].T
         return out
 
-    def fit(self, stream: np.ndarray, steps: int = 500, rows: int = 64, window: int = 24) -> RecurrentModel:
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [self.to_class, self.to_symbol, *self.layer.values()]
+
+    def packed(self) -> np.ndarray:
+        """All weights in rows of ``ROW``, the last one filled up with zeros."""
+        flat = np.concatenate([w.ravel() for w in self.weights])
+        return np.pad(flat, (0, -len(flat) % ROW)).reshape(-1, ROW)
+
+    def unpack(self, rows: np.ndarray) -> RecurrentModel:
+        """Take over weights as ``packed`` gives them."""
+        at = 0
+        for w in self.weights:
+            w[...] = rows.ravel()[at : at + w.size].reshape(w.shape)
+            at += w.size
+        return self
+
+    def read_once(self, stream: np.ndarray) -> int:
+        """Train on all symbols of ``stream`` once; how many they are."""
+        rows, window = max(64, len(stream) // 4096), 16
+        length = -(-len(stream) // rows) + 1
+        self.fit(np.resize(stream, rows * length), -(-(length - 1) // window), rows, window, 0.003)
+        return len(stream)
+
+    def fit(self, stream: np.ndarray, steps: int = 500, rows: int = 64, window: int = 24, rate: float = 0.01) -> RecurrentModel:
         """Train on one long stream of symbols, read at ``rows`` places side by side, the state carried on."""
-        adam = recurrent.Adam(0.01, steps)
+        adam = recurrent.Adam(rate, steps)
         length = len(stream) // rows
         if length < 2:
             return self
@@ -203,13 +253,69 @@ class RecurrentModel:
         return out / np.log(10)
 
 
-def trained_model(docs: DataFrame, vocabulary: Vocabulary, sample: int = 1500) -> RecurrentModel:
-    """A model trained on about ``sample`` of ``docs``, drawn by a hash of their text."""
-    texts = docs.where(F.length("text") > 0).select("text")
-    share = min(1.0, sample / max(1, texts.count()))
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * sample)
-    words, _ = tokens(sorted(r["text"] for r in drawn.collect()))
-    return RecurrentModel().fit(vocabulary.find(words)[1])
+def _symbols(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+    """The symbols of all texts, a slice of them at a time."""
+    for batch in batches:
+        for _, part in in_slices(batch.column("text").to_pylist()):
+            yield vocabulary.find(tokens(part)[0])[1]
+
+
+def starting_model(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> RecurrentModel:
+    """A model trained on about ``START`` tokens, in stretches drawn at random from all of ``texts``."""
+    share = min(1.0, START / max(1, vocabulary.value.n))
+    of_texts = min(1.0, 8 * share)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        for symbols in _symbols(batches, vocabulary.value):
+            stretches = np.split(symbols, np.arange(STRETCH, len(symbols), STRETCH))
+            drawn = np.flatnonzero(rng.random(len(stretches)) < share / of_texts)
+            yield pa.record_batch({"symbols": pa.array([stretches[i].tobytes() for i in drawn], pa.binary())})
+
+    drawn = texts.where(F.rand(5) < of_texts).mapInArrow(draw, "symbols binary").limit(2 * START // STRETCH + 1000)
+    return RecurrentModel().fit(np.frombuffer(b"".join(sorted(r["symbols"] for r in drawn.collect())), np.int32))
+
+
+def trained_copies(model: RecurrentModel, texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> DataFrame:
+    """Copies of ``model``, one for each task, that have each read all of the task's texts once.
+
+    A copy comes in numbered rows of weights: ``place``, ``n`` (tokens that it was trained on) and ``w0``, ``w1``, ...
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, held, n = deepcopy(shared.value), [], 0
+        for symbols in _symbols(batches, vocabulary.value):
+            held.append(symbols)
+            if sum(map(len, held)) >= AT_ONCE:
+                n += own.read_once(np.concatenate(held))
+                held = []
+        if held:
+            n += own.read_once(np.concatenate(held))
+        if n:
+            rows = own.packed()
+            place, count = np.arange(len(rows), dtype=np.int32), np.full(len(rows), n)
+            yield pa.record_batch([pa.array(place), pa.array(count), *map(pa.array, np.ascontiguousarray(rows.T))], ["place", "n", *_WEIGHTS])
+
+    return texts.mapInArrow(train, f"place int, n long, {', '.join(f'{w} float' for w in _WEIGHTS)}")
+
+
+def trained_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> RecurrentModel:
+    """A model that has read every text of ``docs`` once, a part of them in each of ``rounds``.
+
+    After each round, the mean of all tasks' copies goes on, where a copy counts by its tokens. Spark adds the copies
+    up; the driver gets their mean alone.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    model = starting_model(texts, shared)
+    mean = [(F.sum(F.col(w) * F.col("n")) / F.sum("n")).cast("float").alias(w) for w in _WEIGHTS]
+    for part in range(rounds):
+        copies = trained_copies(model, texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == part), shared)
+        rows = copies.groupBy("place").agg(*mean).toPandas().sort_values("place")
+        if len(rows):
+            model.unpack(rows[_WEIGHTS].to_numpy(np.float32))
+    return model
 
 
 def scored(docs: DataFrame, training: DataFrame, keep: list[str]) -> DataFrame:
