@@ -198,7 +198,7 @@ class RecurrentModel:
 
     def read_once(self, stream: np.ndarray) -> int:
         """Train on all symbols of ``stream`` once; how many they are."""
-        rows, window = max(64, len(stream) // 4096), 16
+        rows, window = int(np.clip(len(stream) // 1024, 64, 1024)), 16
         length = -(-len(stream) // rows) + 1
         self.fit(np.resize(stream, rows * length), -(-(length - 1) // window), rows, window, 0.003)
         return len(stream)
@@ -300,7 +300,7 @@ def trained_copies(model: RecurrentModel, texts: DataFrame, vocabulary: Broadcas
     return texts.mapInArrow(train, f"place int, n long, {', '.join(f'{w} float' for w in _WEIGHTS)}")
 
 
-def trained_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> RecurrentModel:
+def trained_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> RecurrentModel:
     """A model that has read every text of ``docs`` once, a part of them in each of ``rounds``.
 
     After each round, the mean of all tasks' copies goes on, where a copy counts by its tokens. Spark adds the copies
