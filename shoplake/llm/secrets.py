@@ -8,6 +8,7 @@ DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from re import _constants as sre
@@ -121,24 +122,41 @@ def candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return by_text.select("text_key", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Where the rule's matches lie, in characters: array of (start, order, kind, end).
 
-    The text between matches and the matches themselves, laid end to end, give the positions.
+    The text between matches and the matches themselves, laid end to end, give the positions. Appending to an array
+    copies it, so n matches are added up in about sqrt(n) blocks of as many, each from where the blocks before it end.
     """
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
+    between = F.transform(F.split(text, rule.pattern, -1), F.length)
+    parts = F.arrays_zip(between.alias("gap"), F.transform(matches, F.length).alias("match"), F.transform(values, F.length).alias("value"))
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
+    covered = lambda part: part["gap"] + F.coalesce(part["match"], F.lit(0))
 
     def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        found = F.when(F.length(part["value"]) >= rule.least, F.array_append(state["found"], span)).otherwise(state["found"])
+        end = state["at"] + covered(part)
+        span = F.struct((state["at"] + part["gap"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+        found = F.when(part["value"] >= rule.least, F.array_append(state["found"], span)).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
+    def in_blocks(parts: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(parts), size), lambda first: F.slice(parts, first, size))
+
+    def of_blocks(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda n, part: n + covered(part)))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda starts, n: F.array_append(starts, F.element_at(starts, -1) + n))
+        of_block = lambda block, start: F.aggregate(block, F.struct(start.alias("at"), none.alias("found")), add, lambda state: state["found"])
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), of_block))
+
+    found = _once(_once(parts, in_blocks), of_blocks)
     return F.when(F.regexp_like(text, F.lit(rule.pattern)), found).otherwise(none)
 
 
