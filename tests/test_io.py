@@ -151,13 +151,27 @@ def test_partitioned_versions_read_back_and_prune(spark):
     assert wh.table("gold", "part_probe").count() == 10
 
 
-@pytest.mark.parametrize("master, folder, fails", [("yarn", None, True), ("yarn", "hdfs:/tables", False), ("local[4]", None, False)])
-def test_tables_of_a_cluster_need_a_chosen_folder(spark, master, folder, fails):
+@pytest.mark.parametrize(
+    "master, folder, root",
+    [
+        ("yarn", None, "hdfs:/shared"),
+        ("spark://host:7077", None, "hdfs:/shared"),
+        ("local-cluster[3,4,1024]", None, "hdfs:/shared"),
+        ("yarn", "hdfs:/tables", "hdfs:/tables"),
+        ("local[4]", None, "default"),
+    ],
+)
+def test_tables_of_a_cluster_go_to_a_shared_folder(spark, master, folder, root):
     home = spark.sparkContext._jvm.java.lang.System.getProperty("user.dir")
     context = SimpleNamespace(master=master, _jvm=spark.sparkContext._jvm)
-    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": folder or f"file:{home}/spark-warehouse"})
-    if fails:
-        with pytest.raises(RuntimeError, match="shared folder"):
-            warehouse_dir(session, "x")
-    else:
-        assert "/shoplake/x-" in warehouse_dir(session, "x")
+    default = f"file:{home}/spark-warehouse"
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": folder or default, "spark.checkpoint.dir": "hdfs:/shared"})
+    assert warehouse_dir(session, "x").startswith(f"{default if root == 'default' else root}/shoplake/x-")
+
+
+def test_tables_of_a_cluster_need_some_shared_folder(spark):
+    home = spark.sparkContext._jvm.java.lang.System.getProperty("user.dir")
+    context = SimpleNamespace(master="yarn", _jvm=spark.sparkContext._jvm, getConf=dict, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": f"file:{home}/spark-warehouse"})
+    with pytest.raises(RuntimeError, match="shared folder"):
+        warehouse_dir(session, "x")
