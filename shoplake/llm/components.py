@@ -35,19 +35,20 @@ class Groups:
 
 def needed_links(links: DataFrame) -> DataFrame:
     """Fewer ``links`` (``a``, ``b``) that connect the same nodes: each task leaves out those that close a circle among its own."""
+    return links.select("a", "b").mapInArrow(without_circles, "a long, b long")
 
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for batch in batches:
-            held.append(np.stack([c.to_numpy() for c in batch.columns], 1))
-            if sum(map(len, held)) >= AT_ONCE:
-                held = [_forest(np.concatenate(held))]
-                if len(held[0]) > AT_ONCE // 2:
-                    yield _links(held.pop())
-        if held:
-            yield _links(_forest(np.concatenate(held)))
 
-    return links.select("a", "b").mapInArrow(reduce, "a long, b long")
+def without_circles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer links (``a``, ``b``) than in ``batches`` that connect the same nodes."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        held.append(np.stack([c.to_numpy() for c in batch.columns], 1))
+        if sum(map(len, held)) >= AT_ONCE:
+            held = [_forest(np.concatenate(held))]
+            if len(held[0]) > AT_ONCE // 2:
+                yield _links(held.pop())
+    if held:
+        yield _links(_forest(np.concatenate(held)))
 
 
 def _forest(links: np.ndarray) -> np.ndarray:
@@ -56,6 +57,18 @@ def _forest(links: np.ndarray) -> np.ndarray:
     return links[[groups.join(a, b) for a, b in ends.reshape(-1, 2).tolist()]]
 
 
+def _few_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of at most ``AT_ONCE`` links, in one task."""
+    held = [np.stack([c.to_numpy() for c in batch.columns], 1) for batch in batches]
+    if held:
+        nodes, ends = np.unique(np.concatenate(held), return_inverse=True)
+        groups = Groups(len(nodes))
+        for a, b in ends.reshape(-1, 2).tolist():
+            groups.join(max(groups.top(a), groups.top(b)), min(groups.top(a), groups.top(b)))
+        tops = np.fromiter(map(groups.top, range(len(nodes))), np.int64, len(nodes))
+        yield pa.record_batch([pa.array(nodes), pa.array(nodes[tops])], ["node", "component"])
+
+
 def _links(links: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in links.T], ["a", "b"])
 
@@ -67,7 +80,10 @@ def components(links: DataFrame) -> DataFrame:
     so the rounds grow with the logarithm of the longest path. Nodes without links have no row.
     """
     links = stored(links.select("a", "b").where("a <> b").distinct(), "links")
-    links = needed_links(links.repartition(links.count() // AT_ONCE + 1))
+    parts = links.count() // AT_ONCE + 1
+    if parts == 1:
+        return stored(links.repartition(1).mapInArrow(_few_components, "node long, component long"), "labels")
+    links = needed_links(links.repartition(parts))
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = stored(both.distinct(), "edges")
     labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")), "labels")

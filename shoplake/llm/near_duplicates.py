@@ -1,14 +1,17 @@
-"""Near-duplicate documents by a chosen-path similarity join over their word shingles.
+"""Near-duplicate documents by a similarity join over their word shingles, in groups that only get smaller.
 
-Documents with equal shingle sets count as one. Independent trees then branch the sets: at each node a
-set follows the smallest of its shingles under that node's random order, so that similar sets tend to
-stay together. Nodes that have become small are compared exhaustively, on full sets. In a large node all
-sets are first compared with a few pivots. Most sets of a group of copies are then known to belong
-together, and only the sets outside the node's main component matter: few of them are compared with the whole node
-in blocks, many branch further. At the last level all of them are compared so, in blocks themselves, and nothing is left out.
+Documents with equal shingle sets count as one. Each set has ``BANDS`` keys, made of its smallest shingles under
+``ROWS`` random orders each. Sets that share a key and agree under about half of all orders may be similar; so may all
+sets of a very common key. The groups that these guesses connect hold every similar pair. A small group is compared
+exhaustively, on full sets, which are moved only once for it.
 
-A pair at the threshold similarity s shares a first node with probability s in each tree, so ``TREES``
-trees miss it with probability (1 - s) ** TREES, about 3 in a million at 0.8. Deeper levels branch twice.
+In a large group all sets are first compared with a few pivots. Most sets of a group of copies are then known to belong
+together, and only the sets outside the group's main component matter: few of them are compared with the whole group in
+blocks, many branch further, in independent trees: at each node a set follows the smallest of its shingles under that
+node's random order. At the last level all of them are compared in blocks, and nothing is left out.
+
+A pair at the threshold similarity s shares a key with probability 1 - (1 - s ** ROWS) ** BANDS, and a first node of
+some tree with 1 - (1 - s) ** TREES: either misses about 3 in a million at 0.8. Deeper levels branch twice.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from shoplake.llm.components import Groups, components
+from shoplake.llm.components import Groups, components, without_circles
 from shoplake.llm.encoders import in_slices
 from shoplake.llm.tables import stored
 from shoplake.llm.words import hashed_words, mixed
@@ -30,11 +33,17 @@ from shoplake.llm.words import hashed_words, mixed
 TREES = 8
 #: Random orders of shingles that the trees draw on, and levels before the blockwise comparison.
 ORDERS, LEVELS = 16, 4
-#: Sets that are compared exhaustively in one task, pivots of a larger node, and sets in one block of it.
-SMALL, PIVOTS, BLOCK = 64, 12, 512
+#: Keys of a set, and random orders behind each.
+BANDS, ROWS = 18, 3
+#: Orders under which similar sets agree at least (at 0.8, all but one pair in a million), and sets of one key that are checked for that.
+AGREE, NEAR = 28, 32
+#: Sets, and shingles of all of them, that are compared exhaustively in one task; pivots of a larger node, and sets in one block of it.
+SMALL, SHINGLES, PIVOTS, BLOCK = 4096, 4_000_000, 12, 512
+#: Open sets of a node that are compared with all of it before any branching.
+FEW = 64
 
 _PLACES = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
-_ORDERS = mixed(np.arange(1001, 1001 + ORDERS, dtype=np.uint64)) | np.uint64(1)
+_ORDERS = mixed(np.arange(1001, 1001 + BANDS * ROWS, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,8 +68,9 @@ def shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """For each document: ``doc_id``, ``text_key`` (a hash of its text), ``n_shingles``, ``set_key`` (a hash of its set) and ``mins``, its smallest
-    shingle under each random order. The last two are null for documents without words."""
+    """For each document: ``doc_id``, ``text_key`` (a hash of its text), ``n_shingles``, ``set_key`` (a hash of its set), ``mins``, its smallest
+    shingles under the orders of the trees, ``bands``, its keys, and ``marks``, a byte of its smallest shingle under each order.
+    ``set_key`` is null for documents without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,30 +78,67 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                 shingles, counts = shingle_sets(part, size)
                 some = counts > 0
                 first = (np.cumsum(counts) - counts)[some]
-                keys, mins = np.zeros(len(part), np.int64), np.zeros((len(part), ORDERS), np.int64)
+                keys, mins = np.zeros(len(part), np.int64), np.zeros((len(part), len(_ORDERS)), np.uint64)
                 if some.any():
                     keys[some] = mixed(np.add.reduceat(mixed(shingles), first)).view(np.int64)
                     for i, order in enumerate(_ORDERS):
                         drawn = shingles * order
                         drawn ^= drawn >> np.uint64(32)
-                        mins[some, i] = np.minimum.reduceat(drawn, first).view(np.int64)
-                listed = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * ORDERS, pa.int32()), pa.array(mins.ravel()))
+                        mins[some, i] = np.minimum.reduceat(drawn, first)
+                bands = mixed((mixed(mins).reshape(-1, BANDS, ROWS) * _PLACES[:ROWS]).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 yield pa.record_batch(
                     [
                         batch.column("doc_id").slice(start, len(part)),
                         batch.column("text_key").slice(start, len(part)),
                         pa.array(counts.astype(np.int64)),
                         pa.array(keys, mask=~some),
-                        listed,
+                        _lists(mins[:, :ORDERS]),
+                        _lists(bands),
+                        pa.array([m.tobytes() for m in mins.astype(np.uint8)], pa.binary()),
                     ],
-                    ["doc_id", "text_key", "n_shingles", "set_key", "mins"],
+                    ["doc_id", "text_key", "n_shingles", "set_key", "mins", "bands", "marks"],
                 )
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    columns = "text_key long, n_shingles long, set_key long, mins array<long>"
+    columns = "text_key long, n_shingles long, set_key long, mins array<long>, bands array<long>, marks binary"
     return texts.mapInArrow(sketch, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {columns}")
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    offsets = pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(rows).view(np.int64).ravel()))
+
+
+def _likely_links(sets: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all sets which may be similar by their ``bands`` and ``marks``, and a few others."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.empty(0, np.int64)] * 3 + [np.empty((0, len(_ORDERS)), np.uint8)]
+        for batch in batches:
+            marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8).reshape(-1, len(_ORDERS))
+            old = len(held[0])
+            held = [np.concatenate(x) for x in zip(held, [*(batch.column(c).to_numpy() for c in ("band", "place", "set_key")), marks])]
+            band, place, keys, marks = held
+            a, b = [], []
+            for back in range(1, NEAR + 1):
+                i = np.arange(max(old, back), len(band))
+                i = i[band[i] == band[i - back]]
+                if not len(i):
+                    break
+                # From the first set that is too far from others of its key, each is linked with the one before.
+                linked = (place[i] == NEAR + 1) | ((place[i] > NEAR) & (back == 1))
+                linked |= (marks[i] == marks[i - back]).sum(1) >= AGREE
+                a.append(keys[i[linked]])
+                b.append(keys[i[linked] - back])
+            if a:
+                yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+            held = [x[-NEAR:] for x in held]
+
+    rows = sets.select("set_key", "marks", F.explode("bands").alias("band"))
+    placed = rows.withColumn("place", F.row_number().over(W.partitionBy("band").orderBy("set_key")).cast("long"))
+    return placed.mapInArrow(lambda batches: without_circles(link(batches)), "a long, b long")
+
+
 def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """The full sets of the documents in ``wanted`` (``doc_id``, ``set_key``): ``set_key``, ``shingles`` (binary)."""
 
@@ -124,14 +171,21 @@ def _small_node_links(members: DataFrame, sets: DataFrame, percent: int) -> Data
     """Links that connect all similar sets of each small node (``node``, ``set_key``)."""
 
     def compare(group: pa.Table) -> pa.Table:
-        sets = dict(zip(group.column("set_key").to_pylist(), group.column("shingles").to_pylist()))
-        keys, values = list(sets), [np.frombuffer(s, np.uint64) for s in sets.values()]
-        groups, links = Groups(len(keys)), []
-        for i in range(len(keys)):
-            for j in range(i):
-                if groups.top(i) != groups.top(j) and alike(values[i], values[j], percent):
-                    groups.join(i, j)
-                    links.append((keys[i], keys[j]))
+        keys = group.column("set_key").to_pylist()
+        values = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
+        sizes = np.array([len(v) for v in values])
+        starts = np.cumsum(sizes) - sizes
+        distinct, shingles = np.unique(np.concatenate(values), return_inverse=True)
+        owned, label, links = np.zeros(len(distinct), np.int32), np.arange(len(keys)), []
+        for i in range(1, len(keys)):  # each set with all before it at once
+            own = shingles[starts[i] : starts[i] + sizes[i]]
+            owned[own] = 1
+            shared = np.add.reduceat(owned[shingles[: starts[i]]], starts[:i])
+            owned[own] = 0
+            near = np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[:i] - shared))
+            found, first = np.unique(label[near], return_index=True)
+            links += [(keys[i], keys[j]) for j in near[first]]
+            label[np.isin(label, found)] = i
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -175,35 +229,39 @@ def _compared_with(members: DataFrame, pivots: DataFrame, percent: int) -> DataF
     return dealt.mapInArrow(compare, "a long, b long")
 
 
+def _trees(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Deal every set of ``members`` to a first node of each tree."""
+    drawn = members.select("node", "set_key", "n_shingles", "open").join(sets.select("set_key", F.posexplode(F.slice("mins", 1, TREES)).alias("tree", "min")), "set_key")
+    return drawn.select(F.xxhash64("node", "tree", "min").alias("node"), "tree", "set_key", "n_shingles", "open")
+
+
 def _children(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
     """Branch every set of ``members`` (``node``, ``tree``, ``set_key``, ``open``) to two new nodes."""
     orders = F.array(*((F.col("tree") + TREES // 2 * step + level) % ORDERS for step in (1, 3)))
     drawn = members.join(sets.select("set_key", "mins"), "set_key").withColumn("order", F.explode(orders))
-    return drawn.select(F.xxhash64("node", "order", F.get("mins", F.col("order"))).alias("node"), "tree", "set_key", "open")
+    return drawn.select(F.xxhash64("node", "order", F.get("mins", F.col("order"))).alias("node"), "tree", "set_key", "n_shingles", "open")
 
 
 def similar_sets(docs: DataFrame, sketched: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between different shingle sets, enough to connect all that are similar: ``a``, ``b``."""
     # One document stands for all with the same set.
-    one = sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("of"))
-    roots = sketched.where("n_shingles > 0").select("set_key", F.posexplode(F.slice("mins", 1, TREES)).alias("tree", "min")).distinct()
-    level = roots.select(F.xxhash64("tree", "min").alias("node"), "tree", "set_key", F.lit(True).alias("open"))
-    sizes = level.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-    nodes = stored(level.join(sizes.select("node"), "node"), "nodes")
-
-    wanted = stored(nodes.select("set_key").distinct().join(one, "set_key"), "wanted-sets")
-    sets = stored(full_sets(docs, wanted, size).dropDuplicates(["set_key"]), "full-sets")
-    mins = sketched.join(wanted, (F.col("doc_id").eqNullSafe(F.col("of"))) & (sketched["set_key"] == wanted["set_key"]))
-    mins = stored(mins.select(sketched["set_key"], "mins").dropDuplicates(["set_key"]), "set-minima")
+    same = [F.first(c).alias(c) for c in ("n_shingles", "mins", "bands", "marks")]
+    one = stored(sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("of"), *same), "distinct-sets")
+    groups = components(_likely_links(one))
+    groups = groups.select(F.col("component").alias("node"), F.col("node").alias("set_key"))
+    mins = stored(one.join(groups, "set_key").select("node", "set_key", "of", "n_shingles", "mins"), "set-minima")
+    nodes = mins.select("node", F.lit(0).alias("tree"), "set_key", "n_shingles", F.lit(True).alias("open"))
+    sets = stored(full_sets(docs, mins.select("set_key", "of"), size).dropDuplicates(["set_key"]), "full-sets")
 
     links = []
-    for depth in range(1, LEVELS + 1):
+    for depth in range(LEVELS + 1):
         # Trees often gather the very same sets; one such node is enough.
-        counts = nodes.groupBy("node").agg(F.count("*").alias("n"), F.max("open").alias("open"), F.sum(F.shiftright(F.xxhash64("set_key"), 20)).alias("who"))
-        counts = stored(counts.where("n > 1 and open").groupBy("who", "n").agg(F.min("node").alias("node")), "node-sizes")
-        small = nodes.join(counts.where(F.col("n") <= SMALL).select("node"), "node").select("node", "set_key")
+        counts = nodes.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("all"), F.max("open").alias("open"), F.sum(F.shiftright(F.xxhash64("set_key"), 20)).alias("who"))
+        counts = stored(counts.where("n > 1 and open").groupBy("who", "n", "all").agg(F.min("node").alias("node")), "node-sizes")
+        is_small = (F.col("n") <= SMALL) & (F.col("all") <= SHINGLES)
+        small = nodes.join(counts.where(is_small).select("node"), "node").select("node", "set_key")
         links.append(stored(_small_node_links(small, sets, percent), "links"))
-        large = counts.where(F.col("n") > SMALL).select("node", "n")
+        large = counts.where(~is_small).select("node", "n")
         if large.isEmpty():
             break
         members = stored(nodes.join(large, "node"), "large-nodes")
@@ -212,13 +270,13 @@ def similar_sets(docs: DataFrame, sketched: DataFrame, size: int, percent: int)
         links.append(_against(members, pivots, F.lit(PIVOTS), sets, percent))
         still = stored(_open_members(members.drop("open"), components(_all(links))), "open-sets")
         # A few open sets are pivots for their whole node; many branch further.
-        few = F.lit(True) if depth == LEVELS else F.col("n_open") <= SMALL
+        few = F.lit(True) if depth == LEVELS else F.col("n_open") <= min(FEW, SMALL)
         rest = still.where(few)
         links.append(_against(rest, rest.where("open"), F.col("n_open"), sets, percent))
         many = still.where(~few)
         if many.isEmpty():
             break
-        nodes = stored(_children(many, mins, depth), "nodes")
+        nodes = stored(_children(many, mins, depth) if depth else _trees(many, mins), "nodes")
     return _all(links)
 
 
