@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -79,6 +79,15 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32
     empty and has no ids. Other columns of ``docs`` are not read.
     """
     definition = share(docs.sparkSession, tokenizer_path)
+    return _of_ids(docs, definition, leaf_chars, lambda ids: [pa.array(ids, pa.binary())], "ids binary")
+
+
+def _of_ids(docs: DataFrame, definition: Broadcast, leaf_chars: int, result: Callable[[list[bytes]], list[pa.Array]], columns: str) -> DataFrame:
+    """``doc_id`` and the ``columns`` that ``result`` makes of the ids of several documents.
+
+    It is called by the process that encodes, so that a task needs only one with a tokenizer in memory.
+    """
+    names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.length("text") > leaf_chars
 
@@ -87,7 +96,7 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32
         for batch in batches:
             ids, rows = batch.column("doc_id"), batch.column("text").to_pylist()
             for start, part in in_slices(rows):
-                yield pa.record_batch({"doc_id": ids.slice(start, len(part)), "ids": pa.array(encoder.encode(part), pa.binary())})
+                yield pa.record_batch([ids.slice(start, len(part)), *result(encoder.encode(part))], names)
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,17 +122,17 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32
     def join_leaves(group: pa.Table) -> pa.Table:
         joiner = Joiner(on_worker(definition), _table(definition))
         parts = [array("I", x) for x in group.sort_by("leaf").column("ids").to_pylist()]
-        return pa.table({"doc_id": group.column("doc_id")[:1], "ids": pa.array([joiner.tree(parts).tobytes()], pa.binary())})
+        return pa.table([group.column("doc_id")[:1], *result([joiner.tree(parts).tobytes()])], names)
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    short = texts.where(~is_long).mapInArrow(whole, f"doc_id {id_type}, ids binary")
+    short = texts.where(~is_long).mapInArrow(whole, f"doc_id {id_type}, {columns}")
     cut = texts.where(is_long).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     long = (
         cut.mapInArrow(leaves, f"row long, doc_id {id_type}, leaf int, text string")
         .repartition("row", "leaf")
         .mapInArrow(encode_leaves, f"row long, doc_id {id_type}, leaf int, ids binary")
         .groupBy("row")
-        .applyInArrow(join_leaves, f"doc_id {id_type}, ids binary")
+        .applyInArrow(join_leaves, f"doc_id {id_type}, {columns}")
     )
     return short.unionByName(long)
 
@@ -146,16 +155,9 @@ def round_trip(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32_768) -
     """
     definition = share(docs.sparkSession, tokenizer_path)
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(ids: list[bytes]) -> list[pa.Array]:
         table = _table(definition)
-        for batch in batches:
-            found = [_digests(ids.as_py(), table) for ids in batch.column("ids")]
-            n, ids_sha, text_sha = zip(*found) if found else ((), (), ())
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    encoded = encoded_documents(docs, tokenizer_path, leaf_chars)
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInArrow(digests, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        n, ids_sha, text_sha = zip(*(_digests(x, table) for x in ids))
+        return [pa.array(n, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())]
+
+    return _of_ids(docs, definition, leaf_chars, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
