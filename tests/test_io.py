@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StructType
 
 from shoplake.sources.files import csv_scan, csv_scan_multiline
+from shoplake.sources.records import ends_quoted
 from shoplake.sources.schemas import SCHEMAS
 from shoplake.sources.sinks import Warehouse, publish_table, table_location, write_append, write_overwrite
 from shoplake.workspace import run_dir, warehouse_dir
@@ -48,6 +51,42 @@ def test_multiline_csv_keeps_newlines_quotes_and_spaces(spark, tmp_path):
     assert got == sorted(rows)
 
 
+@pytest.mark.parametrize("block, ending", [("7", "\n"), ("100", "\n"), ("100", "\r\n"), ("2000", "\n")])
+def test_multiline_csv_is_split_at_any_position(spark, tmp_path, block, ending):
+    # Made-up titles and messages from pieces that look like the ends of fields and records.
+    pieces = ['"', '""', ",", "\n", "\r\n", '",', ',"', " ", "é", "\r", "text"]
+    pick = random.Random(5)
+    texts = [None, *("".join(pick.choices(pieces, k=pick.randrange(12))) for _ in range(79))]
+    rows = [(f"r{i}", texts[i], texts[-i], i) for i in range(80 if block != "7" else 15)]
+    lines = ["id,title,message,score", *(",".join(_csv_field(v) for v in r) for r in rows)]
+    (tmp_path / "t.csv").write_bytes("".join(line + ending for line in lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+        df = csv_scan(spark, str(tmp_path), StructType.fromDDL("id string, title string, message string, score int"), multiline=True)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)  # has no effect on a file that was opened
+    assert df.rdd.getNumPartitions() > 1
+    assert sorted(map(tuple, df.collect())) == sorted(rows)
+
+
+@pytest.mark.parametrize(
+    "line, from_outside, from_inside",
+    [
+        (b"a,b", False, True),
+        (b'a,"b', True, False),
+        (b'a,"b ""c"", d",e', False, False),
+        (b'a,"b ""c"",', True, False),
+        (b'5" pipe,b', False, False),
+        (b'end",b', False, False),
+        (b'end",b,"', True, True),
+        (b'""', False, True),
+    ],
+)
+def test_open_quotes_at_the_end_of_a_line(line, from_outside, from_inside):
+    assert (ends_quoted(line, False), ends_quoted(line, True)) == (from_outside, from_inside)
+
+
 def test_csv_keeps_text_dates_and_leading_zeros(spark, tmp_path):
     # Made-up invoice rows.
     rows = [
